@@ -42,9 +42,11 @@ def match_credentials(attempts: DataFrame, users: DataFrame) -> DataFrame:
     """Each distinct attempt with ``authenticated`` and the chosen account.
 
     Adds ``authenticated`` and, on success only, ``NaesbUserKey``, ``Name``,
-    ``Email`` (the account's stored values) and ``IsAdmin`` (always false: the
-    stored flag grants nothing). On failure those four are NULL. The attempt's
-    own columns are kept; the password is dropped.
+    ``AccountEmail`` (the account's stored values) and ``IsAdmin`` (always
+    false: the stored flag grants nothing). On failure those four are NULL.
+    The attempt's own columns are kept; the password is dropped. The account's
+    email gets its own name because Spark resolves ``email`` and ``Email`` as
+    the same column.
     """
     distinct = one_per_key(attempts, "attempt_id")
     keyed = distinct.withColumn("_email_norm", email_norm(F.col("email"))).withColumn(
@@ -65,7 +67,7 @@ def match_credentials(attempts: DataFrame, users: DataFrame) -> DataFrame:
         "authenticated",
         F.when(ok, F.col("_win_key")).alias("NaesbUserKey"),
         F.when(ok, F.col("_win_name")).alias("Name"),
-        F.when(ok, F.col("_win_email")).alias("Email"),
+        F.when(ok, F.col("_win_email")).alias("AccountEmail"),
         F.when(ok, F.lit(False)).alias("IsAdmin"),
     )
 
