@@ -81,3 +81,24 @@ def interval_events(intervals: DataFrame, key: str, start: Column, end_exclusive
                        F.lit(False).alias("is_query"),
                        *[F.lit(None).cast(intervals.schema[p].dataType).alias(p) for p in payload])
     return starts.unionByName(ends)
+
+
+def previous_time(df: DataFrame, key: str, time: str, *, bucket_width: int,
+                  time_value=None) -> DataFrame:
+    """Adds ``prev_time``: the latest ``time`` of the same key that is strictly
+    earlier than the row's own (NULL for the first). Equal times count once.
+
+    Computed per (key, bucket) with the latest time of all earlier buckets as
+    the fallback, so a key with most of the rows is still spread over tasks.
+    """
+    as_number = time_value or (lambda c: c)
+    distinct = df.select(key, time).distinct().withColumn(
+        "_bucket", F.floor(as_number(F.col(time)) / F.lit(bucket_width)))
+    latest = distinct.groupBy(key, "_bucket").agg(F.max(time).alias("_bucket_max"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    latest = latest.withColumn("_before", F.max("_bucket_max").over(earlier)).drop("_bucket_max")
+    inside = Window.partitionBy(key, "_bucket").orderBy(time)
+    prev = distinct.withColumn("_lag", F.lag(time).over(inside)).join(
+        latest, on=[key, "_bucket"], how="inner").select(
+        key, time, F.coalesce(F.col("_lag"), F.col("_before")).alias("prev_time"))
+    return df.join(prev, on=[key, time], how="inner") if set(df.columns) != {key, time} else prev
