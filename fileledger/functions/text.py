@@ -59,3 +59,15 @@ def bool_text(col: Column) -> Column:
 def utf8_length(col: Column) -> Column:
     """Length of a string in UTF-8 bytes."""
     return F.octet_length(col).cast("long")
+
+
+def event_time(ts: Column) -> Column:
+    """The instant (``timestamp``) of a ``timestamp_ntz`` read as UTC, for
+    watermarks and event-time windows; independent of the session zone."""
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def wall_time(instant: Column) -> Column:
+    """The UTC ``timestamp_ntz`` of an instant; the inverse of :func:`event_time`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant),
+                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

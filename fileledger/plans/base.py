@@ -35,13 +35,14 @@ def sql_literal(value) -> str:
     return "'" + str(value).replace("'", "''") + "'"
 
 
-def reference_sql(name: str, **params) -> str:
-    """The reference SQL of query ``name`` (a ``.sql`` file beside the plans),
+def reference_sql(name: str, folder: str = "plans", **params) -> str:
+    """The reference SQL of query ``name`` (a ``.sql`` file beside the query's
+    code, in the package folder ``folder``),
     with ``${param}`` placeholders replaced by SQL expressions.
 
     Values in ``params`` are SQL text; wrap plain values with :func:`sql_literal`.
     """
-    text = (Path(__file__).parent / f"{name}.sql").read_text()
+    text = (Path(__file__).parent.parent / folder / f"{name}.sql").read_text()
 
     def value(match):
         key = match.group(1)
