@@ -77,16 +77,24 @@ def spec_for(direction: str) -> RecordSpec:
 
 
 def listing(files: DataFrame, grants: DataFrame, orgs: DataFrame, partners: DataFrame,
-            direction: str, extra: tuple[str, ...] = ()) -> DataFrame:
+            direction: str, extra: tuple[str, ...] = (), fan_out_last: bool = False) -> DataFrame:
     """The listing rows of ``files`` seen through ``grants`` (already narrowed).
 
     ``extra`` names grant-side columns carried to the output in front of the
     listing columns (for example ``request_id``).
+
+    With one user's grants the grant join is the selective one and runs first.
+    When many grants share an organisation (a batch of requests), the grant
+    join multiplies rows, so ``fan_out_last`` adds the names to each file row
+    first and copies every wide row only once, in the last join.
     """
     spec = spec_for(direction)
     grant_cols = ["UsKey", "NaesbUserKey", "Inactive", *extra]
-    joined = join_grants(files, grants.select(*grant_cols))
-    joined = join_partners(join_orgs(joined, orgs), partners)
+    narrowed = grants.select(*grant_cols)
+    if fan_out_last:
+        joined = join_grants(join_partners(join_orgs(files, orgs), partners), narrowed)
+    else:
+        joined = join_partners(join_orgs(join_grants(files, narrowed), orgs), partners)
     return joined.select(*extra, *spec.columns)
 
 

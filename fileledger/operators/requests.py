@@ -15,48 +15,12 @@ the JVM.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_ID_RESULT = T.StructType([
-    T.StructField("id", T.StringType(), True),
-    T.StructField("is_valid", T.BooleanType(), False),
-])
-
-
-def _reject_constant(name):
-    raise ValueError(name)
-
-
-def body_id(body: str | None) -> str | None:
-    """The requested id of one body, reading members in text order."""
-    if body is None:
-        return None
-    try:
-        pairs = json.loads(body, object_pairs_hook=lambda items: items,
-                           parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(pairs, list):
-        return None
-    value = None
-    found = False
-    for key, item in pairs:
-        if key.lower() == "id":
-            value, found = item, True
-    if found and isinstance(value, str) and len(value) > 0:
-        return value
-    return None
 
+from fileledger.functions.pyhelpers import body_id, parse_bodies
 
-@F.pandas_udf(_ID_RESULT)
-def _parse_bodies(bodies: pd.Series) -> pd.DataFrame:
-    ids = [body_id(b) for b in bodies]
-    return pd.DataFrame({"id": ids, "is_valid": [i is not None for i in ids]})
+__all__ = ["body_id", "parse_requests"]
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -82,7 +46,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     native = with_map.where(resolvable).withColumn("is_valid", native_valid).withColumn(
         "id", F.when(F.col("is_valid"), text)
     )
-    parsed = _parse_bodies(F.col("body"))
+    parsed = parse_bodies(F.col("body"))
     fallback = with_map.where(~resolvable).withColumn("_parsed", parsed).withColumn(
         "id", F.col("_parsed.id")
     ).withColumn("is_valid", F.col("_parsed.is_valid")).drop("_parsed")

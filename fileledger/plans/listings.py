@@ -85,7 +85,7 @@ def batch_listing(ledger, direction: str) -> DataFrame:
     requests = route_requests(ledger, direction).where(F.col("is_valid"))
     grants = requested_grants(requests, ledger.user_grants)
     return listing(files_of(ledger, direction), grants, ledger.us_orgs, ledger.them_partners,
-                   direction, extra=("request_id",))
+                   direction, extra=("request_id",), fan_out_last=True)
 
 
 @ledger_job
