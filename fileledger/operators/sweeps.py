@@ -56,8 +56,12 @@ def open_counts(events: DataFrame, key: str, time: str, delta: str, is_query: st
     if last_of is not None:
         prefix = prefix.withColumn("_last_before",
                                    F.last("_bucket_last", ignorenulls=True).over(earlier))
-    prefix = prefix.drop("_bucket_total", "_bucket_last")
-    joined = staged.join(prefix, on=[key, "_bucket"], how="inner")
+    prefix = prefix.drop("_bucket_total", "_bucket_last").withColumnRenamed(key, "_pkey") \
+        .withColumnRenamed("_bucket", "_pbucket")
+    # NULL keys form a group of their own, so the summary joins back null-safely.
+    joined = staged.join(prefix, on=F.col(key).eqNullSafe(F.col("_pkey"))
+                         & (F.col("_bucket") == F.col("_pbucket")), how="inner") \
+        .drop("_pkey", "_pbucket")
     order = [F.col(time), F.col("_qorder")]
     if last_of is not None:
         order.append(F.col(last_of[0]))
@@ -85,8 +89,8 @@ def interval_events(intervals: DataFrame, key: str, start: Column, end_exclusive
 
 def previous_time(df: DataFrame, key: str, time: str, *, bucket_width: int,
                   time_value=None) -> DataFrame:
-    """Adds ``prev_time``: the latest ``time`` of the same key that is strictly
-    earlier than the row's own (NULL for the first). Equal times count once.
+    """The distinct (``key``, ``time``) pairs of ``df`` with ``prev_time``: the
+    latest time of the same key strictly earlier (NULL for the first).
 
     Computed per (key, bucket) with the latest time of all earlier buckets as
     the fallback, so a key with most of the rows is still spread over tasks.
@@ -98,7 +102,9 @@ def previous_time(df: DataFrame, key: str, time: str, *, bucket_width: int,
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     latest = latest.withColumn("_before", F.max("_bucket_max").over(earlier)).drop("_bucket_max")
     inside = Window.partitionBy(key, "_bucket").orderBy(time)
+    latest = latest.withColumnRenamed(key, "_pkey").withColumnRenamed("_bucket", "_pbucket")
     prev = distinct.withColumn("_lag", F.lag(time).over(inside)).join(
-        latest, on=[key, "_bucket"], how="inner").select(
+        latest, on=F.col(key).eqNullSafe(F.col("_pkey")) & (F.col("_bucket") == F.col("_pbucket")),
+        how="inner").select(
         key, time, F.coalesce(F.col("_lag"), F.col("_before")).alias("prev_time"))
-    return df.join(prev, on=[key, time], how="inner") if set(df.columns) != {key, time} else prev
+    return prev
