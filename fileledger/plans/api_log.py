@@ -199,3 +199,21 @@ def session_request_attribution(ledger, secret: str) -> DataFrame:
     return counted.where("is_query").select(
         "request_id", "name", F.col("open_count").cast("long").alias("n_sessions"),
         F.when(F.col("open_count") > 0, F.col("last_value.attempt_id")).alias("session_id"))
+
+
+@ledger_job
+def session_first_use(ledger, secret: str) -> DataFrame:
+    """Per login session that covered at least one signed request: how many
+    requests it was the latest covering session for, and how long after the
+    login the first of them came."""
+    attributed = session_request_attribution.on(ledger, secret).where(
+        F.col("session_id").isNotNull())
+    requests = one_per_key(ledger.api_requests.select("request_id", "ts"), "request_id")
+    logins = one_per_key(ledger.login_attempts.select("attempt_id", "ts"), "attempt_id") \
+        .withColumnRenamed("ts", "login_ts")
+    used = attributed.join(requests, on="request_id").groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.min("ts").alias("first_request_at"))
+    return used.join(logins, used.session_id == logins.attempt_id).select(
+        "session_id", "login_ts", "first_request_at", "n_requests",
+        (epoch_seconds(F.col("first_request_at")) - epoch_seconds(F.col("login_ts")))
+        .alias("first_use_s"))
