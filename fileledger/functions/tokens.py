@@ -49,10 +49,19 @@ def hmac_hex_by_alg(message: Column, alg: Column, secret: str) -> Column:
     return out
 
 
+def is_b64url(segment: Column) -> Column:
+    """True when ``segment`` is base64url text with at most two trailing ``=``.
+
+    Needed before decoding because Spark's base64 decoder skips foreign
+    characters instead of rejecting them.
+    """
+    return segment.rlike(BASE64URL_PATTERN)
+
+
 def b64url_decode(segment: Column) -> Column:
     """Bytes of a base64url segment (padding optional), or NULL if it is not one."""
     return F.when(
-        segment.rlike(BASE64URL_PATTERN),
+        is_b64url(segment),
         F.try_to_binary(F.translate(segment, "-_", "+/"), F.lit("base64")),
     )
 

@@ -101,12 +101,13 @@ def listing(files: DataFrame, grants: DataFrame, orgs: DataFrame, partners: Data
 def requested_grants(requests: DataFrame, grants: DataFrame) -> DataFrame:
     """Active grants of each request's user: ``request_id`` plus the grant columns.
 
-    ``requests`` holds ``request_id`` and ``id`` (the requested key as sent).
+    ``requests`` holds ``request_id`` and ``id`` (the requested key as sent);
+    any other columns are carried along.
     A key is compared upper-cased only when it has the GUID form; other keys
     match nothing. The requests are narrowed to their users first, so the
     large file table is only ever joined with grants somebody asked for.
     """
-    keyed = requests.select("request_id", guid_text(F.col("id")).alias("NaesbUserKey")).where(
-        F.col("NaesbUserKey").isNotNull()
-    )
+    carried = [c for c in requests.columns if c not in ("request_id", "id")]
+    keyed = requests.select("request_id", guid_text(F.col("id")).alias("NaesbUserKey"),
+                            *carried).where(F.col("NaesbUserKey").isNotNull())
     return keyed.join(active_grant_rows(grants), on="NaesbUserKey", how="inner")

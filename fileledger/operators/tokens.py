@@ -33,10 +33,13 @@ _NUMERIC_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
 def _json_object(segment: Column) -> Column:
-    """The variant of a base64url JSON object segment, or NULL."""
-    raw = b64url_decode(segment)
-    v = F.try_parse_json(F.decode(raw, "UTF-8"))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """The variant of a base64url JSON object segment, or NULL.
+
+    JSON text that parses and starts with ``{`` (after JSON white space) is an
+    object; testing the text keeps the parse to one evaluation per row.
+    """
+    text = F.decode(b64url_decode(segment), "UTF-8")
+    return F.when(F.ltrim(text, F.lit(" \t\n\r")).startswith("{"), F.try_parse_json(text))
 
 
 def _numeric_claim(claims: Column, name: str) -> Column:

@@ -18,18 +18,24 @@ from fileledger.operators.sweeps import interval_events, open_counts
 from fileledger.operators.tokens import SIGNED_STATUSES, audit_tokens
 from fileledger.plans.accounts import SESSION_TTL, session_intervals
 from fileledger.plans.base import ledger_job
-from fileledger.plans.listings import ROUTES, batch_listing, request_listing_counts, spec_for
+from fileledger.plans.listings import (
+    ROUTES, batch_listing, spec_for, with_listing_counts,
+)
 from fileledger.functions.jsonout import public_frame
 
 
-def audited_requests(ledger, secret: str) -> DataFrame:
-    """Distinct requests with their token ``status``, ``name`` and claims.
+def audited_requests(ledger, secret: str, *, parse: bool = False) -> DataFrame:
+    """Distinct requests with their token ``status``, ``name`` and claims, and
+    with ``parse`` also the requested ``id`` and ``is_valid``.
 
-    Copies of a request are identical, so auditing before dropping copies
-    gives the same verdicts; it keeps the token expressions out of the
-    aggregation that follows in the same code-generated stage.
+    Copies of a request are identical, so auditing and parsing before dropping
+    copies gives the same results; it keeps the token expressions out of the
+    aggregation that follows in the same code-generated stage, and the body
+    parser's branches stay plain scans.
     """
     audited = audit_tokens(ledger.api_requests, secret)
+    if parse:
+        audited = parse_requests(audited)
     return one_per_key(audited, "request_id")
 
 
@@ -54,17 +60,12 @@ def _direction_of_route() -> F.Column:
 
 def replayed_requests(ledger, secret: str) -> DataFrame:
     """Each distinct request with ts, route, token_status, outcome and n_rows."""
-    parsed = parse_requests(
-        audited_requests(ledger, secret).withColumn("direction", _direction_of_route()))
-    answerable = parsed.where(F.col("direction").isNotNull() & (F.col("status") == "valid")
-                              & F.col("is_valid"))
-    counts = None
-    for direction in ROUTES:
-        part = request_listing_counts(
-            ledger, direction, answerable.where(F.col("direction") == direction)
-            .select("request_id", "id"))
-        counts = part if counts is None else counts.unionByName(part)
-    joined = parsed.join(counts.select("request_id", "n_rows"), on="request_id", how="left")
+    parsed = audited_requests(ledger, secret, parse=True).withColumn(
+        "direction", _direction_of_route())
+    answerable = F.col("direction").isNotNull() & (F.col("status") == "valid") & F.col("is_valid")
+    joined = with_listing_counts(
+        ledger, parsed, F.when(answerable, F.col("id")), F.col("direction"),
+        ["request_id", "ts", "route", "status", "is_valid", "id", "direction"])
     outcome = (
         F.when(F.col("direction").isNull(), F.lit("not_found"))
         .when(F.col("status") != F.lit("valid"), F.lit("unauthorized"))
@@ -121,8 +122,8 @@ def account_of_login_name(users: DataFrame) -> DataFrame:
 @ledger_job
 def cross_user_listing_audit(ledger, secret: str) -> DataFrame:
     """Authorised listing requests asking for another account's files."""
-    parsed = parse_requests(
-        audited_requests(ledger, secret).withColumn("direction", _direction_of_route()))
+    parsed = audited_requests(ledger, secret, parse=True).withColumn(
+        "direction", _direction_of_route())
     asked = parsed.where(F.col("direction").isNotNull() & (F.col("status") == "valid")
                          & F.col("is_valid")).withColumn("requested_key", guid_text(F.col("id"))) \
         .where(F.col("requested_key").isNotNull())
@@ -130,15 +131,10 @@ def cross_user_listing_audit(ledger, secret: str) -> DataFrame:
         account_of_login_name(ledger.ledger_users), on="_name_norm", how="left")
     flagged = resolved.where(F.col("token_user_key").isNull()
                              | (F.col("token_user_key") != F.col("requested_key")))
-    counts = None
-    for direction in ROUTES:
-        part = request_listing_counts(
-            ledger, direction, flagged.where(F.col("direction") == direction)
-            .select("request_id", "id"))
-        counts = part if counts is None else counts.unionByName(part)
-    return flagged.join(counts.select("request_id", "n_rows"), on="request_id", how="left").select(
-        "request_id", F.col("name").alias("token_name"), "token_user_key", "requested_key",
-        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"))
+    counted = with_listing_counts(ledger, flagged, F.col("id"), F.col("direction"),
+                                  ["request_id", "name", "token_user_key", "requested_key"])
+    return counted.select("request_id", F.col("name").alias("token_name"), "token_user_key",
+                          "requested_key", "n_rows")
 
 
 @ledger_job

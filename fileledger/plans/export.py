@@ -18,15 +18,14 @@ from fileledger.functions.jsonout import public_frame
 from fileledger.operators.entitlements import spec_for
 from fileledger.operators.records import any_missing
 from fileledger.plans.base import ledger_job
-from fileledger.plans.listings import batch_listing, request_listing_counts, route_requests
+from fileledger.plans.listings import batch_listing, route_requests, with_listing_counts
 
 
 def export_outcomes(ledger, direction: str) -> DataFrame:
     requests = route_requests(ledger, direction)
-    counts = request_listing_counts(ledger, direction,
-                                    requests.where("is_valid").select("request_id", "id"))
-    joined = requests.join(counts, on="request_id", how="left")
-    n_rows = F.coalesce(F.col("n_rows"), F.lit(0))
+    joined = with_listing_counts(ledger, requests, F.when(F.col("is_valid"), F.col("id")),
+                                 F.lit(direction), ["request_id", "is_valid"])
+    n_rows = F.col("n_rows")
     status = (F.when(~F.col("is_valid"), F.lit("bad_request"))
               .when(n_rows == 0, F.lit("no_rows")).otherwise(F.lit("ok")))
     ok = status == "ok"

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fileledger.functions.jsonout import public_record
+from fileledger.functions.keys import guid_text
 from fileledger.operators.dedup import one_per_key
 from fileledger.operators.entitlements import (
     active_grant_rows,
@@ -76,9 +77,14 @@ def request_parse(ledger) -> DataFrame:
 
 
 def route_requests(ledger, direction: str) -> DataFrame:
-    """Distinct requests on the listing route of ``direction``, parsed."""
+    """Distinct requests on the listing route of ``direction``, parsed.
+
+    Copies of a request are identical, so bodies are parsed before copies are
+    dropped: the parser's two branches stay plain scans, and one shuffle
+    follows.
+    """
     logged = ledger.api_requests.where(F.col("route") == F.lit(ROUTES[direction]))
-    return parse_requests(one_per_key(logged.select("request_id", "body"), "request_id"))
+    return one_per_key(parse_requests(logged.select("request_id", "body")), "request_id")
 
 
 def batch_listing(ledger, direction: str) -> DataFrame:
@@ -131,6 +137,42 @@ def request_listing_counts(ledger, direction: str, requests: DataFrame) -> DataF
     )
 
 
+def org_listing_counts_both(ledger) -> DataFrame:
+    """``org_listing_counts`` of both directions, with a ``direction`` column."""
+    return org_listing_counts(ledger, "inbound").withColumn("direction", F.lit("inbound")) \
+        .unionByName(org_listing_counts(ledger, "outbound").withColumn("direction", F.lit("outbound")))
+
+
+def request_listing_counts_by_direction(ledger, requests: DataFrame) -> DataFrame:
+    """Like ``request_listing_counts`` for requests of both directions at once:
+    ``requests`` holds ``request_id``, ``id`` and ``direction``."""
+    grants = requested_grants(requests, ledger.user_grants)
+    return grants.join(org_listing_counts_both(ledger), on=["UsKey", "direction"], how="inner") \
+        .groupBy("request_id").agg(F.sum("n_rows").alias("n_rows"),
+                                   F.sum("n_rejected").alias("n_rejected"))
+
+
+def with_listing_counts(ledger, requests: DataFrame, key: F.Column, direction: F.Column,
+                        keep: list[str]) -> DataFrame:
+    """One row per row of ``requests`` with ``n_rows`` and ``n_rejected`` of the
+    listing of ``key`` (NULL: no listing) in ``direction``.
+
+    The requests are consumed once: each is left-joined with its user's active
+    grants and the per-organisation counts, then summed back by the ``keep``
+    columns (which must identify a request). Keys compare upper-cased when
+    they have the GUID form.
+    """
+    tagged = requests.select(*keep, guid_text(key).alias("_user"), direction.alias("_direction"))
+    grants = active_grant_rows(ledger.user_grants).select(
+        F.col("NaesbUserKey").alias("_user"), "UsKey")
+    counts = org_listing_counts_both(ledger).withColumnRenamed("direction", "_direction")
+    joined = tagged.join(grants, on="_user", how="left").join(
+        counts, on=["UsKey", "_direction"], how="left")
+    return joined.groupBy(*keep).agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce(F.sum("n_rejected"), F.lit(0)).cast("long").alias("n_rejected"))
+
+
 def complete_rows(rows: DataFrame, direction: str) -> DataFrame:
     return rows.where(~any_missing(spec_for(direction).required))
 

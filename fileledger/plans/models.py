@@ -8,6 +8,7 @@ trained and applied on the cluster.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -85,9 +86,13 @@ def train_escalation_model(ledger, cutoff: str = DEFAULT_CUTOFF):
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
     ])
-    model = pipeline.fit(_with_rates(train, partner_rates, org_rates, prior))
+    # The optimiser passes over the training rows once per iteration, so they are
+    # kept in memory (spilling to disk) for the fit and released after it.
+    training = _with_rates(train, partner_rates, org_rates, prior).persist(StorageLevel.MEMORY_AND_DISK)
+    model = pipeline.fit(training)
+    training.unpersist()
     return model, partner_rates, org_rates, prior, rows.where(F.col("CreatedAt") >= moment)
 
 
