@@ -43,15 +43,17 @@ def read_table(spark: SparkSession, source: str, name: str, *, check: bool = Tru
     """Read ledger table ``name`` from the Parquet folder ``source``.
 
     The footer schema is compared with the fixed schema (a metadata-only
-    operation); the data is then read with the fixed schema and its columns in
-    the fixed order.
+    operation, one file listing) and the columns are returned in the fixed
+    order; extra columns in the files are never read.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown ledger table {name!r}")
     path = table_path(source, name)
-    if check:
-        _check_schema(spark.read.parquet(path).schema, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    if not check:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    found = spark.read.parquet(path)
+    _check_schema(found.schema, name)
+    return found.select(*SCHEMAS[name].names)
 
 
 def read_jdbc_table(
