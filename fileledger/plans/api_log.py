@@ -29,14 +29,16 @@ def audited_requests(ledger, secret: str, *, parse: bool = False) -> DataFrame:
     with ``parse`` also the requested ``id`` and ``is_valid``.
 
     Copies of a request are identical, so auditing and parsing before dropping
-    copies gives the same results; it keeps the token expressions out of the
-    aggregation that follows in the same code-generated stage, and the body
-    parser's branches stay plain scans.
+    copies gives the same results, and the body parser's branches stay plain
+    scans. Copies are then dropped by key with a sort-based aggregation: the
+    token expressions are large, and fusing them into a hash aggregation's
+    generated code would exceed the JVM's method size limit and fall back to
+    interpreted execution.
     """
     audited = audit_tokens(ledger.api_requests, secret)
     if parse:
         audited = parse_requests(audited)
-    return one_per_key(audited, "request_id")
+    return audited.dropDuplicates(["request_id"])
 
 
 def signed_requests(ledger, secret: str) -> DataFrame:
