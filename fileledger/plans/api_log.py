@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fileledger.functions.keys import guid_text
 from fileledger.functions.text import email_norm, epoch_seconds
 from fileledger.operators.dedup import one_per_key
+from fileledger.operators.entitlements import active_grant_rows
 from fileledger.operators.requests import parse_requests
 from fileledger.operators.sweeps import interval_events, open_counts
 from fileledger.operators.tokens import SIGNED_STATUSES, audit_tokens
@@ -215,3 +216,20 @@ def session_first_use(ledger, secret: str) -> DataFrame:
         "session_id", "login_ts", "first_request_at", "n_requests",
         (epoch_seconds(F.col("first_request_at")) - epoch_seconds(F.col("login_ts")))
         .alias("first_use_s"))
+
+
+@ledger_job
+def unused_grants(ledger, secret: str) -> DataFrame:
+    """Least-privilege review: every distinct active grant (user, organisation) with
+    the number of authorised listing requests its user made and the latest one;
+    ``unused`` grants belong to users who never listed files."""
+    replay = replayed_requests(ledger, secret).where(
+        F.col("outcome").isin("ok", "no_rows")).select(
+        guid_text(F.col("id")).alias("NaesbUserKey"), "ts")
+    used = replay.where(F.col("NaesbUserKey").isNotNull()).groupBy("NaesbUserKey").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.max("ts").alias("last_request_at"))
+    grants = active_grant_rows(ledger.user_grants).select("NaesbUserKey", "UsKey").distinct()
+    return grants.join(used, on="NaesbUserKey", how="left").select(
+        "NaesbUserKey", "UsKey",
+        F.coalesce(F.col("n_requests"), F.lit(0)).cast("long").alias("n_requests"),
+        "last_request_at", F.col("n_requests").isNull().alias("unused"))

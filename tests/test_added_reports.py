@@ -1,6 +1,6 @@
 import datetime as dt
 
-from fileledger.plans import api_log, delivery, listings
+from fileledger.plans import api_log, delivery, listings, quality
 from tests.builders import O1, P1, inbound_row, ledger, outbound_row
 from tests.test_tokens import SECRET, token
 
@@ -39,3 +39,32 @@ def test_batch_and_replay_plans_have_no_cartesian_product(spark, data_root):
                api_log.api_request_replay(spark, source, secret=SECRET)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_payload_party_check(spark):
+    inbound = [inbound_row("I1", O1, P1, plaintext="HDR|X|000000002|000000001|t\nTRL|0\n"),
+               inbound_row("I2", O1, P1, plaintext="HDR|X|999|000000001|t\n"),
+               inbound_row("I3", O1, P1, plaintext="LIN|1|1|1|DTH\n")]
+    outbound = [outbound_row("O1", O1, P1, plaintext="HDR|Y|000000001|000000009|t\n")]
+    rows = {r.direction: r for r in quality.payload_party_check.on(
+        ledger(spark, inbound_files=inbound, outbound_files=outbound)).collect()}
+    assert (rows["inbound"].n_files, rows["inbound"].n_with_header,
+            rows["inbound"].n_sender_mismatch, rows["inbound"].n_receiver_mismatch) == (3, 2, 1, 0)
+    assert (rows["outbound"].n_sender_mismatch, rows["outbound"].n_receiver_mismatch) == (0, 1)
+
+
+def test_unused_grants(spark):
+    # Made-up accounts and tokens for the test.
+    users = [("AAAAAAAA-0000-4000-8000-000000000001", "N", "a@x.test", "pw", False)]
+    header = "Bearer " + token({"name": "a@x.test"}, secret=SECRET)
+    grants = [("AAAAAAAA-0000-4000-8000-000000000001", O1, False),
+              ("AAAAAAAA-0000-4000-8000-000000000002", O1, False),
+              ("AAAAAAAA-0000-4000-8000-000000000003", O1, True)]
+    requests = [(1, T, "/api/inboundfiles", header, '{"id": "aaaaaaaa-0000-4000-8000-000000000001"}'),
+                (2, T, "/api/inboundfiles", None, '{"id": "AAAAAAAA-0000-4000-8000-000000000002"}')]
+    led = ledger(spark, ledger_users=users, user_grants=grants, api_requests=requests,
+                 us_orgs=[(O1, "Org")], them_partners=[(P1, "P")],
+                 inbound_files=[inbound_row("I1", O1, P1)])
+    got = {r.NaesbUserKey[-1]: (r.n_requests, r.unused) for r in
+           api_log.unused_grants.on(led, SECRET).collect()}
+    assert got == {"1": (1, False), "2": (0, True)}

@@ -58,6 +58,7 @@ JOBS = {
     "duplicate_transactions": (quality.duplicate_transactions, {}),
     "payload_trailer_check": (quality.payload_trailer_check, {}),
     "payload_field_extract": (quality.payload_field_extract, {}),
+    "payload_party_check": (quality.payload_party_check, {}),
     "ledger_snapshot_load": (snapshot.ledger_snapshot_load, {}),
     "inbound_snapshot_upsert": (snapshot.inbound_snapshot_upsert, {}),
     "outbound_snapshot_upsert": (snapshot.outbound_snapshot_upsert, {}),
