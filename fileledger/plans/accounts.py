@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from fileledger.functions.text import email_norm, epoch_micros, epoch_seconds, from_epoch_seconds
 from fileledger.functions.tokens import b64url_encode, go_json_escape, hmac_hex
 from fileledger.operators.credentials import match_credentials, successful_logins
-from fileledger.operators.dedup import one_per_key
 from fileledger.operators.entitlements import active_grant_rows
 from fileledger.operators.sweeps import interval_events, open_counts
 from fileledger.plans.base import ledger_job

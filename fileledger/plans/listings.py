@@ -124,34 +124,12 @@ def org_listing_counts(ledger, direction: str) -> DataFrame:
     )
 
 
-def request_listing_counts(ledger, direction: str, requests: DataFrame) -> DataFrame:
-    """``request_id``, ``n_rows`` and ``n_rejected`` of each request's listing.
-
-    ``requests`` holds ``request_id`` and ``id``; requests whose listing is
-    empty are absent.
-    """
-    grants = requested_grants(requests, ledger.user_grants)
-    per_org = org_listing_counts(ledger, direction)
-    return grants.join(per_org, on="UsKey", how="inner").groupBy("request_id").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_rejected").alias("n_rejected")
-    )
-
-
 def org_listing_counts_both(ledger) -> DataFrame:
     """``org_listing_counts`` of both directions, with a ``direction`` column."""
     return org_listing_counts(ledger, "inbound").withColumn("direction", F.lit("inbound")) \
         .unionByName(org_listing_counts(ledger, "outbound").withColumn("direction", F.lit("outbound")))
 
 
-def request_listing_counts_by_direction(ledger, requests: DataFrame) -> DataFrame:
-    """Like ``request_listing_counts`` for requests of both directions at once:
-    ``requests`` holds ``request_id``, ``id`` and ``direction``."""
-    grants = requested_grants(requests, ledger.user_grants)
-    return grants.join(org_listing_counts_both(ledger), on=["UsKey", "direction"], how="inner") \
-        .groupBy("request_id").agg(F.sum("n_rows").alias("n_rows"),
-                                   F.sum("n_rejected").alias("n_rejected"))
-
-
 def with_listing_counts(ledger, requests: DataFrame, key: F.Column, direction: F.Column,
                         keep: list[str]) -> DataFrame:
     """One row per row of ``requests`` with ``n_rows`` and ``n_rejected`` of the

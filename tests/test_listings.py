@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from fileledger.functions.keys import canonical_key
 from fileledger.operators.entitlements import active_grants
 from fileledger.plans import listings
+from fileledger.sources import Ledger
 from tests.builders import O1, U1, U2, U3, base_ledger
 
 
@@ -59,9 +60,9 @@ def test_deactivating_a_grant_never_adds_rows(spark):
     before = listings.inbound_listing.on(led, U1).count()
     grants = led.user_grants.withColumn(
         "Inactive", F.when(F.col("UsKey") == O1, F.lit(True)).otherwise(F.col("Inactive")))
-    after_led = base_ledger(spark)
-    after_led._tables["user_grants"] = grants
-    assert listings.inbound_listing.on(after_led, U1).count() <= before
+    tables = {name: led.table(name) for name in ("inbound_files", "us_orgs", "them_partners")}
+    after = Ledger.of(spark, user_grants=grants, **tables)
+    assert listings.inbound_listing.on(after, U1).count() <= before
 
 
 def test_listing_plan_pushes_key_and_has_no_python(spark, data_root):
