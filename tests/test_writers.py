@@ -73,3 +73,14 @@ def test_escalation_model_is_saved_and_reloads(spark, scratch):
     assert scored.count() > 0
     assert all(0.0 <= r.score <= 1.0 for r in scored.collect())
     assert models.load_escalation_model(f"{scratch}/model").stages
+
+
+def test_read_table_rejects_missing_column(spark, scratch):
+    import pytest
+
+    from fileledger.sources.readers import SchemaMismatch, read_table
+
+    spark.createDataFrame([("k", "o")], "NaesbUserKey string, UsKey string").write.parquet(
+        f"{scratch}/user_grants.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, scratch, "user_grants")
