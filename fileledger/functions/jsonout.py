@@ -64,3 +64,14 @@ def public_frame(rows: DataFrame, spec: RecordSpec, *keep: str) -> DataFrame:
     """The public members of ``spec`` as columns (for ``DataFrame.write.json``),
     after the columns named in ``keep``."""
     return rows.select(*keep, public_struct(spec, _TYPES).alias("_r")).select(*keep, "_r.*")
+
+
+def public_view(df: DataFrame, spec: RecordSpec) -> DataFrame:
+    """The public members of ``spec`` under their JSON names, rendered as text;
+    hidden columns are not selected."""
+    return public_frame(df, spec)
+
+
+def record_json(df: DataFrame, spec: RecordSpec) -> DataFrame:
+    """One JSON text per row (column ``record``) of ``spec``'s public members."""
+    return df.select(public_record(spec).alias("record"))

@@ -155,3 +155,31 @@ def any_missing(columns: list[str]) -> Column:
 def check_required(df: DataFrame, columns: list[str]) -> DataFrame:
     """Adds ``missing``: the required columns that are NULL in each row."""
     return df.withColumn("missing", missing_fields(columns))
+
+
+def project_inbound(joined: DataFrame) -> DataFrame:
+    """The sixteen inbound listing columns, in order."""
+    return project(joined, INBOUND)
+
+
+def project_outbound(joined: DataFrame) -> DataFrame:
+    """The 27 outbound listing columns, in order."""
+    return project(joined, OUTBOUND)
+
+
+def user_profile(users: DataFrame) -> DataFrame:
+    """Key, name and email of each account, never the password; the stored admin
+    flag is not read and grants nothing, so ``IsAdmin`` is false."""
+    return users.select("NaesbUserKey", "Name", "Email", F.lit(False).alias("IsAdmin"))
+
+
+def first_match(df: DataFrame, by: list[str], order_by: list[str]) -> DataFrame:
+    """One row per ``by`` group: the first by ``order_by`` (ascending).
+
+    Written as ``row_number() == 1``, which Spark plans with a group limit on
+    each side of the shuffle, so a group with many rows sends one per task.
+    """
+    from pyspark.sql import Window
+
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order_by))
+    return df.withColumn("_first", rank).where(F.col("_first") == 1).drop("_first")

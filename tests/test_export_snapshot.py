@@ -100,3 +100,27 @@ def test_ledger_snapshot_writes_complete_rows_and_redacted_rejects(spark, scratc
     assert read_current(spark, f"{scratch}/snap/inbound_files").count() == 1
     rejects = read_current(spark, f"{scratch}/rejects/inbound_files")
     assert rejects.count() == 1 and "Ciphertext" not in rejects.columns
+
+
+def test_record_helpers(spark):
+    from fileledger.functions.jsonout import public_view, record_json
+    from fileledger.operators.records import first_match, project_inbound, user_profile
+
+    led = base_ledger(spark)
+    rows = listings_of(led)
+    assert project_inbound(rows).columns == [f.name for f in INBOUND.fields]
+    view = public_view(rows, INBOUND)
+    assert "Ciphertext" not in view.columns and "file_key" in view.columns
+    assert all("Ciphertext" not in r.record for r in record_json(rows, INBOUND).collect())
+    # Made-up accounts for the test.
+    users = spark.createDataFrame([(U1, "N", "a@x.test", "pw", True)],
+                                  SCHEMAS["ledger_users"])
+    assert user_profile(users).first().IsAdmin is False and "Password" not in user_profile(users).columns
+    pairs = spark.createDataFrame([(1, "b"), (1, "a"), (2, "c")], "k int, v string")
+    assert sorted(map(tuple, first_match(pairs, ["k"], ["v"]).collect())) == [(1, "a"), (2, "c")]
+
+
+def listings_of(led):
+    from fileledger.plans import listings
+
+    return listings.inbound_listing.on(led, U1)
