@@ -42,14 +42,23 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = _checkpoint(both)
     labels = _checkpoint(vertices.select("vid", F.col("key").alias("label")))
+    cached = None
     for round_no in range(1, max_rounds + 1):
         offered = both.join(labels.withColumnRenamed("vid", "src"), on="src").groupBy(
             F.col("dst").alias("vid")).agg(F.min("label").alias("_offer"))
         updated = labels.join(offered, on="vid", how="left").select(
             "vid", F.least("label", F.coalesce("_offer", "label")).alias("label"),
             (F.coalesce(F.col("_offer") < F.col("label"), F.lit(False))).alias("_changed"))
-        updated = _checkpoint(updated) if round_no % CHECKPOINT_EVERY == 0 else updated.cache()
-        changed = updated.where("_changed").limit(1).count()
+        if round_no % CHECKPOINT_EVERY == 0:
+            updated = _checkpoint(updated)
+            fresh = None
+        else:
+            updated = updated.cache()
+            fresh = updated
+        changed = updated.where("_changed").count()  # fills every cached partition
+        if cached is not None:
+            cached.unpersist()
+        cached = fresh
         labels = updated.drop("_changed")
         if changed == 0:
             break
