@@ -46,8 +46,9 @@ _CHECKED: set[tuple[str, str]] = set()
 def read_table(spark: SparkSession, source: str, name: str, *, check: bool = True) -> DataFrame:
     """Read ledger table ``name`` from the Parquet folder ``source``.
 
-    The footer schema is compared with the fixed schema and the columns are
-    returned in the fixed order; extra columns in the files are never read.
+    The footer schema is compared with the fixed schema; the data is always
+    read with the fixed schema, never an inferred one, so columns come in the
+    fixed order and extra columns in the files are never read.
     A table that passed the check is read with the fixed schema directly for
     the rest of the Spark application (reading a footer costs a small job
     per table); Parquet's reader still rejects a changed column type, but a
@@ -58,12 +59,10 @@ def read_table(spark: SparkSession, source: str, name: str, *, check: bool = Tru
         raise KeyError(f"unknown ledger table {name!r}")
     path = table_path(source, name)
     memo = (spark.sparkContext.applicationId, path)
-    if not check or memo in _CHECKED:
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    found = spark.read.parquet(path)
-    _check_schema(found.schema, name)
-    _CHECKED.add(memo)
-    return found.select(*SCHEMAS[name].names)
+    if check and memo not in _CHECKED:
+        _check_schema(spark.read.parquet(path).schema, name)
+        _CHECKED.add(memo)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_jdbc_table(
