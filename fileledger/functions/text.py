@@ -71,3 +71,10 @@ def wall_time(instant: Column) -> Column:
     """The UTC ``timestamp_ntz`` of an instant; the inverse of :func:`event_time`."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant),
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def truncate_to_hour(ts: Column) -> Column:
+    """A ``timestamp_ntz`` truncated to its hour, staying ``timestamp_ntz``
+    (``date_trunc`` would convert through the session time zone)."""
+    seconds = epoch_seconds(ts)
+    return from_epoch_seconds(seconds - seconds % 3600)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fileledger.functions.keys import guid_text
-from fileledger.functions.text import email_norm, epoch_seconds
+from fileledger.functions.text import email_norm, epoch_seconds, truncate_to_hour
 from fileledger.operators.dedup import one_per_key
 from fileledger.operators.entitlements import active_grant_rows
 from fileledger.operators.requests import parse_requests
@@ -158,7 +158,7 @@ def api_rate_outliers(ledger, secret: str, threshold: int = 10) -> DataFrame:
     """Login names with at least ``threshold`` signed requests in one clock hour."""
     signed = signed_requests(ledger, secret).where(F.col("name").isNotNull())
     return signed.groupBy(email_norm(F.col("name")).alias("name_norm"),
-                          F.date_trunc("hour", F.col("ts")).alias("hour")).agg(
+                          truncate_to_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_requests")).where(F.col("n_requests") >= threshold)
 
 

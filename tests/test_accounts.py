@@ -100,3 +100,19 @@ def test_overlapping_sessions_counts_closed_intervals(spark):
     (row,) = accounts.overlapping_sessions.on(led).collect()
     assert (row.n_sessions, row.max_concurrent) == (3, 2)
     assert row.max_at == base + dt.timedelta(seconds=3600)
+
+
+def test_hour_truncation_keeps_type_and_ignores_zone(spark):
+    from pyspark.sql import functions as F
+
+    from fileledger.functions.text import truncate_to_hour
+
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 9, 2, 59, 59, 999999),)], "ts timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        row = df.select(truncate_to_hour(F.col("ts")).alias("h")).first()
+        kind = df.select(truncate_to_hour(F.col("ts")).alias("h")).schema["h"].dataType.simpleString()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.h == dt.datetime(2025, 3, 9, 2, 0, 0) and kind == "timestamp_ntz"
