@@ -87,3 +87,15 @@ def test_all_users_entitlements_counts_paths(spark):
     paths = {(r.NaesbUserKey, r.file_key[-1]): r.n_paths for r in rows}
     assert paths[(U3, "1")] == 2 and paths[(U1, "1")] == 1
     assert (U2, "1") not in paths
+
+
+def test_batch_listing_is_the_union_of_one_user_listings(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    batch = listings.batch_inbound_listing(spark, source).collect()
+    parsed = {r.request_id: r.id for r in listings.request_parse(spark, source).collect()}
+    by_request = {}
+    for r in batch:
+        by_request.setdefault(r.request_id, []).append(tuple(r)[1:])
+    for request_id, rows in list(by_request.items())[:5]:
+        single = listings.inbound_listing(spark, source, user_key=parsed[request_id]).collect()
+        assert sorted(rows) == sorted(map(tuple, single))
