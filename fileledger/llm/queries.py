@@ -7,10 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fileledger.llm.common import new_folder
 from fileledger.llm.exact_duplicates import exact_duplicate_groups
+from fileledger.llm.licences import licence_notices
+from fileledger.llm.merkle import beside_next, fingerprints
 from fileledger.llm.near_duplicates import near_duplicate_groups
 from fileledger.llm.packing import packed_documents
+from fileledger.llm.repeated_passages import without_repeats
+from fileledger.llm.secret_scan import secrets
 from fileledger.llm.source_mix import mixed_documents
+from fileledger.llm.token_store import stored_documents, write_tokens
 from fileledger.llm.toxicity import fit_toxicity, toxicity_scores
 
 
@@ -62,3 +68,41 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scores = toxicity_scores(docs, fit_toxicity(docs, labels)).select("doc.doc_id", "score")
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token ids and read back from those files."""
+    path = new_folder(spark, "tokens")
+    write_tokens(documents(spark, folder), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return stored_documents(spark, path).withColumnRenamed("id", "doc_id")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited forms of them."""
+    return fingerprints(beside_next(documents(spark, folder))).withColumnRenamed("id", "doc_id")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has secrets, known forms and random strings."""
+
+    def joined(found):
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
+
+    def count(kind):
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return secrets(documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), count("assign"), count("access"), count("hex"),
+        F.sha2(joined(F.col("known")), 256).alias("base_sha256"),
+        joined(F.array_sort(F.concat("known", "random"))).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without passages of 100 bytes seen before."""
+    return without_repeats(documents(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices of all documents."""
+    return licence_notices(documents(spark, folder)).withColumnRenamed("id", "doc_id")

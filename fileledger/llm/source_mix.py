@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Documents of a pattern that are put in order within one task, about.
-BUCKET_DOCUMENTS = 50_000
+BUCKET_DOCUMENTS = 5_000
 #: Combinations of sources that one mix may have; the flow is found on the driver.
 MOST_PATTERNS = 100_000
 
