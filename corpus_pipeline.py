@@ -39,8 +39,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Draws each source's share; a document taken twice is there twice."""
     mix = mixed_documents(docs, F.array("source"), word_count(), weights=(3, 1, 2))
-    repeated = mix.withColumn("_mix", F.explode(F.array_repeat(F.lit(0), F.col("_mix.times").cast("int"))))
-    return repeated.drop("_mix")
+    return mix.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int")))).select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -289,5 +289,4 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     an id stay."""
     groups = near_duplicate_groups(docs, id_column, text_column, words, similarity)
     dropped = groups.groupBy("id").agg(F.max("kept").alias("kept")).where(~F.col("kept"))
-    return docs.join(dropped.select(F.col("id").alias("_dropped")),
-                     F.col(f"`{id_column}`") == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, docs[f"`{id_column}`"] == dropped["id"], "left_anti")

@@ -133,13 +133,15 @@ def packed_pieces(pieces: DataFrame, length: int) -> DataFrame:
     sequences = single.where(F.col("fill") >= length)
     bins = single.where(F.col("fill") < length)
     nearly_full = F.col("fill") >= NEARLY_FULL * length
-    before, tasks = None, 0
-    while tasks != 1:
+    # Each task gets as many pieces as it can pack at a time, for a close fit.
+    before, tasks = None, -(-bins.count() // TASK_BINS)
+    bins = bins.repartition(max(tasks, 1))
+    while True:
         bins = stored(_packed(bins, length), "bins")
         sequences = sequences.union(bins.where(nearly_full))
         bins = bins.where(~nearly_full)
         count = bins.count()
-        if count == 0 or tasks and count > 0.999 * before:
+        if tasks <= 1 or count == 0 or before and count > 0.999 * before:
             break
         before, tasks = count, -(-count // TASK_BINS)
         bins = bins.repartition(tasks)

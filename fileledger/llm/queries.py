@@ -55,8 +55,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix with weighted sources takes from each document."""
     docs = documents(spark, folder).select("doc_id", "source", word_count().alias("words"))
     mix = mixed_documents(docs, F.array("source"), F.col("words"), weights=(3, 1, 2))
-    return mix.select("doc_id", "_mix.size", "_mix.source_size", "_mix.target",
-                      (F.col("_mix.times") * F.col("_mix.size")).alias("taken"))
+    return mix.select("doc.doc_id", "size", "source_size", "target",
+                      (F.col("times") * F.col("size")).alias("taken"))
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,23 +95,22 @@ def mixed_documents(docs: DataFrame, sources: Column, size: Column, weights: Seq
     """How often each document enters the mix.
 
     ``sources`` is an array with the sources of a document (null: none named,
-    which counts as a source of its own) and ``size`` its number of words. The
+    which counts as a source of its own) and ``size`` its number of words (null: 0). The
     sources, by code point and null last, have ``weights`` in turn, repeating.
     Together they are to give ``share`` times all words, each at most
-    ``most_repeats`` times its own. Returns the columns of ``docs`` and
-    ``_mix``: ``size``, ``source_size`` and ``target`` (those of the document's
-    first source) and ``times``, how often the mix takes the document. Each
-    pattern is filled to within half a document. Empty documents are taken as
-    often as the passes over their pattern are complete. Equal rows with one id
-    are taken alike.
+    ``most_repeats`` times its own. Returns each row of ``docs`` in ``doc`` with
+    its ``size``, ``source_size`` and ``target`` (those of the document's first
+    source) and ``times``, how often the mix takes it. Each pattern is filled to
+    within half a document. Empty documents are taken as often as the passes
+    over their pattern are complete. Equal rows with one id are taken alike.
     """
     spark = docs.sparkSession
     known = F.array_sort(F.array_distinct(F.coalesce(sources, F.array(F.lit(None).cast("string")))))
     known = F.when(F.size(known) > 0, known).otherwise(F.array(F.lit(None).cast("string")))
+    size = F.coalesce(size.cast("long"), F.lit(0).cast("long"))
     order = F.xxhash64(F.lit(seed), F.col(id_column), size)
-    # The name cannot clash: the documents' own columns stay inside a struct.
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
-                       known.alias("pattern"), size.cast("long").alias("size"), order.alias("order"))
+                       known.alias("pattern"), size.alias("size"), order.alias("order"))
 
     totals = rows.groupBy("pattern").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
     found = totals.limit(MOST_PATTERNS + 1).collect()
@@ -151,5 +150,5 @@ def mixed_documents(docs: DataFrame, sources: Column, size: Column, weights: Seq
     rest = F.col("taken") - passes * F.col("words")
     times = passes + F.when(upto - F.col("size") / 2 <= rest, 1).otherwise(0) * F.when(
         F.col("size") > 0, 1).otherwise(0)
-    return rows.join(sums, ["key", "bucket"]).select("doc.*", F.struct(
-        "size", "source_size", "target", times.cast("long").alias("times")).alias("_mix"))
+    return rows.join(sums, ["key", "bucket"]).select(
+        "doc", "size", "source_size", "target", times.cast("long").alias("times"))
