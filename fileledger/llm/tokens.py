@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+import struct
 
 from fileledger.llm.common import process_store
 
 #: Distinct words whose ids a worker keeps before it starts afresh.
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 1_200_000
 
 #: Runs of white space form tokens of their own, so a text is not cut within
 #: them: these find texts in which a space may stand next to other white space.
@@ -37,8 +36,8 @@ class WordEncoder:
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         """Encodes each text in one piece."""
-        return [np.array(found.ids, "<u4").tobytes()
-                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in found]
 
     def _learn(self, words: list[str]) -> None:
         """Adds words, each of them following a space. Full stops and commas
