@@ -24,6 +24,11 @@ BODY_ID = T.StructType([
 ])
 
 
+class _Members(list):
+    """The members of a JSON object in text order, as (name, value) pairs; a type
+    of its own, so that JSON arrays are not taken for objects."""
+
+
 def _reject_constant(name):
     raise ValueError(name)
 
@@ -35,18 +40,19 @@ def body_id(body: str | None) -> str | None:
     if body is None:
         return None
     try:
-        pairs = json.loads(body, object_pairs_hook=lambda items: items,
+        pairs = json.loads(body, object_pairs_hook=_Members,
                            parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return None
-    if not isinstance(pairs, list):
+    if not isinstance(pairs, _Members):
         return None
     value, found = None, False
     for key, item in pairs:
         if key.lower() == "id":
             value, found = item, True
     if found and isinstance(value, str) and len(value) > 0:
-        return value
+        # Half of a surrogate pair is no character and has no UTF-8 form.
+        return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
     return None
 
 

@@ -16,7 +16,12 @@ SECONDS_PER_DAY = 86400
 
 def email_norm(col: Column) -> Column:
     """A login name compared case-insensitively, ignoring trailing spaces only."""
-    return F.lower(F.regexp_replace(col, " +$", ""))
+    return F.lower(F.rtrim(col))
+
+
+def stripped(col: Column) -> Column:
+    """``col`` without surrounding ASCII white space, tabs and line ends included."""
+    return F.btrim(col, F.lit(" \t\n\v\f\r"))
 
 
 def epoch_seconds(ts: Column) -> Column:

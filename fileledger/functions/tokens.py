@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Hash bits and block size in bytes of each accepted HMAC algorithm.
 HMAC_ALGORITHMS = {"HS256": (256, 64), "HS384": (384, 128), "HS512": (512, 128)}
 
-BASE64URL_PATTERN = "^[A-Za-z0-9_-]*={0,2}$"
+BASE64URL_PATTERN = "^[A-Za-z0-9_-]*={0,2}\\z"
 
 
 def hmac_pads(secret: str, alg: str) -> tuple[bytes, bytes]:

@@ -38,8 +38,13 @@ def _json_object(segment: Column) -> Column:
     JSON text that parses and starts with ``{`` (after JSON white space) is an
     object; testing the text keeps the parse to one evaluation per row.
     """
-    text = F.decode(b64url_decode(segment), "UTF-8")
-    return F.when(F.ltrim(text, F.lit(" \t\n\r")).startswith("{"), F.try_parse_json(text))
+    text = F.try_validate_utf8(b64url_decode(segment).cast("string"))
+    # A variant has no repeated members; of those, the last one of each claim counts.
+    claims = F.to_json(F.from_json(text, "alg variant, name variant, iat variant, exp variant, nbf variant"))
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    repeated = F.when(single, F.try_parse_json(claims))
+    return F.when(F.ltrim(text, F.lit(" \t\n\r")).startswith("{"),
+                  F.coalesce(F.try_parse_json(text), repeated))
 
 
 def _numeric_claim(claims: Column, name: str) -> Column:
@@ -56,7 +61,7 @@ def audit_tokens(requests: DataFrame, secret: str, *, header: str = "auth_header
     claims ``claim_iat`` and ``claim_exp`` to each row of ``requests``."""
     if not secret:
         raise ValueError("a signing secret is required")
-    token = F.when(F.length(F.col(header)) >= 7, F.substring(F.col(header), 8, 1 << 30))
+    token = F.when(F.length(F.col(header)) >= 7, F.substr(F.col(header), F.lit(8)))
     parts = F.split(token, "\\.", -1)
     staged = (
         requests.withColumn("_parts", parts)

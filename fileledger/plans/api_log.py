@@ -194,7 +194,7 @@ def session_request_attribution(ledger, secret: str) -> DataFrame:
         F.lit(None).cast(sessions.schema["session"].dataType).alias("session"),
         "request_id", "name")
     counted = open_counts(events.unionByName(queries), "email_norm", "t", "delta", "is_query",
-                          bucket_width=86400, last_of=("attempt_id", "session"))
+                          bucket_width=3600, last_of=("attempt_id", "session"))
     return counted.where("is_query").select(
         "request_id", "name", F.col("open_count").cast("long").alias("n_sessions"),
         F.when(F.col("open_count") > 0, F.col("last_value.attempt_id")).alias("session_id"))
@@ -221,13 +221,14 @@ def session_first_use(ledger, secret: str) -> DataFrame:
 @ledger_job
 def unused_grants(ledger, secret: str) -> DataFrame:
     """Least-privilege review: every distinct active grant (user, organisation) with
-    the number of authorised listing requests its user made and the latest one;
-    ``unused`` grants belong to users who never listed files."""
-    replay = replayed_requests(ledger, secret).where(
-        F.col("outcome").isin("ok", "no_rows")).select(
-        guid_text(F.col("id")).alias("NaesbUserKey"), "ts")
-    used = replay.where(F.col("NaesbUserKey").isNotNull()).groupBy("NaesbUserKey").agg(
-        F.count(F.lit(1)).alias("n_requests"), F.max("ts").alias("last_request_at"))
+    the number of authorised listing requests its user made, whoever's files they
+    asked for, and the latest one; ``unused`` grants belong to users who made none."""
+    made = audited_requests(ledger, secret, parse=True).where(
+        _direction_of_route().isNotNull() & (F.col("status") == "valid") & F.col("is_valid"))
+    used = made.groupBy(email_norm(F.col("name")).alias("_name_norm")).agg(
+        F.count(F.lit(1)).alias("n_requests"), F.max("ts").alias("last_request_at")).join(
+        account_of_login_name(ledger.ledger_users), on="_name_norm").select(
+        F.col("token_user_key").alias("NaesbUserKey"), "n_requests", "last_request_at")
     grants = active_grant_rows(ledger.user_grants).select("NaesbUserKey", "UsKey").distinct()
     return grants.join(used, on="NaesbUserKey", how="left").select(
         "NaesbUserKey", "UsKey",

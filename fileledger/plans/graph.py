@@ -1,11 +1,12 @@
 """Graph views of the ledger: connected groups and similar users.
 
-Components are found by iterative minimum-label propagation over DataFrames:
-each round joins the edges with the current labels and takes the smallest
-label of every vertex's neighbourhood, a grouped ``min`` with map-side
-partial aggregation, so a vertex with millions of edges (a busy organisation)
-is reduced before the shuffle. Lineage is cut with ``checkpoint()`` into the
-session's checkpoint folder every few rounds.
+Components are found by hooking and shortcutting over DataFrames: in each round
+every vertex and its parent move below the smallest parent among the vertex's
+neighbours, then every vertex moves to its parent's parent. Paths halve, so the
+number of rounds grows with the logarithm of a component's size. All steps are
+joins and grouped minima with map-side partial aggregation, so a vertex with
+millions of edges (a busy organisation) is reduced before the shuffle. Each
+round is checkpointed in the shared folder.
 
 Similar users are found with prefix filtering, an exact candidate
 generation for set-similarity joins: two sets with Jaccard similarity at
@@ -22,47 +23,34 @@ from pyspark.sql import functions as F
 
 from fileledger.operators.entitlements import active_grant_rows
 from fileledger.plans.base import ledger_job
-
-CHECKPOINT_EVERY = 3
+from fileledger.session import shared_folder
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Adds ``component_id`` (the smallest ``key`` of the component) to ``vertices``.
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Adds ``root``, which all vertices of a component share, to ``vertices``.
 
-    ``vertices`` has ``vid`` (unique) and ``key``; ``edges`` has ``src`` and
-    ``dst`` vertex ids, taken as undirected.
+    ``vertices`` has ``vid`` (unique); ``edges`` has ``src`` and ``dst`` vertex
+    ids, taken as undirected. The root is the smallest ``vid`` of the component.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = _checkpoint(both)
-    labels = _checkpoint(vertices.select("vid", F.col("key").alias("label")))
-    cached = None
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("vid", "src"), on="src").groupBy(
-            F.col("dst").alias("vid")).agg(F.min("label").alias("_offer"))
-        updated = labels.join(offered, on="vid", how="left").select(
-            "vid", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-            (F.coalesce(F.col("_offer") < F.col("label"), F.lit(False))).alias("_changed"))
-        if round_no % CHECKPOINT_EVERY == 0:
-            updated = _checkpoint(updated)
-            fresh = None
-        else:
-            updated = updated.cache()
-            fresh = updated
-        changed = updated.where("_changed").count()  # fills every cached partition
-        if cached is not None:
-            cached.unpersist()
-        cached = fresh
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return vertices.join(labels, on="vid").withColumnRenamed("label", "component_id")
+    both = _checkpoint(edges.select("src", "dst").union(edges.select("dst", "src")).distinct())
+    parents = _checkpoint(vertices.select("vid", F.col("vid").alias("root")))
+    while True:
+        offers = both.join(parents.withColumnRenamed("vid", "src"), on="src").groupBy(
+            F.col("dst").alias("vid")).agg(F.min("root").alias("offer"))
+        offered = parents.join(offers, on="vid")
+        hooked = parents.union(offered.select("vid", "offer")).union(
+            offered.select("root", "offer")).groupBy("vid").agg(F.min("root").alias("root"))
+        above = hooked.select(F.col("vid").alias("root"), F.col("root").alias("above"))
+        moved = _checkpoint(hooked.join(above, on="root").join(
+            parents.withColumnRenamed("root", "before"), on="vid"))
+        parents = moved.select("vid", F.col("above").alias("root"))
+        if moved.where("above != before").isEmpty():
+            return vertices.join(parents, on="vid")
 
 
 @ledger_job
@@ -88,8 +76,9 @@ def exchange_graph_components(ledger) -> DataFrame:
                      .select(vid("org", F.col("UsKey")).alias("src"),
                              vid("partner", F.col("ThemKey")).alias("dst"))).distinct()
     labelled = connected_components(vertices, edges)
-    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, on="component_id").select(
+    components = labelled.groupBy("root").agg(
+        F.min("key").alias("component_id"), F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(components, on="root").select(
         "vertex_type", F.col("key").alias("vertex_key"), "component_id", "component_size")
 
 
@@ -97,26 +86,38 @@ def exchange_graph_components(ledger) -> DataFrame:
 def user_access_similarity(ledger, threshold: float = 0.8) -> DataFrame:
     """Pairs of users whose sets of visible organisations have Jaccard
     similarity at least ``threshold`` (exact for every reported pair)."""
-    grants = active_grant_rows(ledger.user_grants).select("NaesbUserKey", "UsKey").distinct()
-    sets = grants.groupBy("NaesbUserKey").agg(F.count(F.lit(1)).alias("size")).where("size >= 2")
-    members = grants.join(sets, on="NaesbUserKey")
+    granted = active_grant_rows(ledger.user_grants).select("NaesbUserKey", "UsKey").distinct()
+    # Users with the same organisations are compared once, as one set.
+    users = granted.groupBy("NaesbUserKey").agg(F.array_sort(F.collect_set("UsKey")).alias("orgs")) \
+        .where(F.size("orgs") >= 2)
+    sets = users.groupBy("orgs").agg(F.min("NaesbUserKey").alias("set_id"))
+    members = users.join(sets, on="orgs").select("NaesbUserKey", "set_id")
+    alike = _similar_sets(sets, threshold).union(
+        sets.select("set_id", "set_id", F.lit(1.0)))
+    a, b = (members.toDF(f"user_{side}", f"set_{side}") for side in "ab")
+    pairs = alike.toDF("set_a", "set_b", "jaccard").join(a, on="set_a").join(b, on="set_b")
+    first, second = F.least("user_a", "user_b"), F.greatest("user_a", "user_b")
+    # Of an identical set, each pair of its users comes up twice.
+    return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("user_a") < F.col("user_b"))).select(
+        first.alias("user_a"), second.alias("user_b"), "jaccard")
+
+
+def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different sets with at least the similarity ``threshold``."""
+    members = sets.select("set_id", F.size("orgs").alias("size"), F.explode("orgs").alias("UsKey"))
     freq = members.groupBy("UsKey").agg(F.count(F.lit(1)).alias("_freq"))
     ranked = members.join(freq, on="UsKey").withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("NaesbUserKey").orderBy("_freq", "UsKey")))
+        "_pos", F.row_number().over(Window.partitionBy("set_id").orderBy("_freq", "UsKey")))
     # A small tolerance keeps float rounding from shortening a prefix.
     prefix_len = F.col("size") - F.ceil(F.lit(threshold) * F.col("size") - F.lit(1e-9)) + 1
-    prefix = ranked.where(F.col("_pos") <= prefix_len).select("NaesbUserKey", "UsKey", "size")
+    prefix = ranked.where(F.col("_pos") <= prefix_len).select("set_id", "UsKey", "size")
     a, b = prefix.alias("a"), prefix.alias("b")
     candidates = a.join(b, on=(F.col("a.UsKey") == F.col("b.UsKey"))
-                        & (F.col("a.NaesbUserKey") < F.col("b.NaesbUserKey"))
+                        & (F.col("a.set_id") < F.col("b.set_id"))
                         & (F.col("b.size") >= F.lit(threshold) * F.col("a.size") - F.lit(1e-9))
                         & (F.col("a.size") >= F.lit(threshold) * F.col("b.size") - F.lit(1e-9))).select(
-        F.col("a.NaesbUserKey").alias("user_a"), F.col("b.NaesbUserKey").alias("user_b"),
-        F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b")).distinct()
-    ga, gb = grants.alias("ga"), grants.alias("gb")
-    shared = candidates.join(ga, F.col("ga.NaesbUserKey") == F.col("user_a")).join(
-        gb, (F.col("gb.NaesbUserKey") == F.col("user_b")) & (F.col("gb.UsKey") == F.col("ga.UsKey"))
-    ).groupBy("user_a", "user_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("_common"))
-    jaccard = F.col("_common") / (F.col("size_a") + F.col("size_b") - F.col("_common"))
-    return shared.select("user_a", "user_b", jaccard.alias("jaccard")).where(
-        F.col("jaccard") >= F.lit(threshold))
+        F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")).distinct()
+    one, other = (sets.select(F.col("set_id").alias(f"set_{s}"), F.col("orgs").alias(f"orgs_{s}")) for s in "ab")
+    jaccard = F.size(F.array_intersect("orgs_a", "orgs_b")) / F.size(F.array_union("orgs_a", "orgs_b"))
+    return candidates.join(one, on="set_a").join(other, on="set_b").select(
+        "set_a", "set_b", jaccard.alias("jaccard")).where(F.col("jaccard") >= F.lit(threshold))

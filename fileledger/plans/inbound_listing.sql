@@ -1,12 +1,15 @@
--- Inbound files one user may see: files left-joined to grants, then filtered on
--- the grant, so that the WHERE clause turns the left join into an inner one.
-SELECT f.InboundFileKey, f.UsKey, f.UsCommonCode, f.ThemKey, f.ThemCommonCode, f.Filename,
-       f.Plaintext, f.Ciphertext, f.ReceivedAt, f.TransactionId, f.Processed, f.InboundFileId,
-       g.NaesbUserKey, g.Inactive, o.Name AS UsName, p.Name AS ThemName
-FROM inbound_files f
-LEFT JOIN user_grants g ON g.UsKey = f.UsKey
-JOIN us_orgs o ON o.UsKey = f.UsKey
-JOIN them_partners p ON p.ThemKey = f.ThemKey
-WHERE g.Inactive = false
-  AND regexp_matches(${user_key}, '^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$')
-  AND g.NaesbUserKey = upper(${user_key})
+-- The inbound files that one user's active grants open, with the names of both parties.
+WITH opened AS (
+  SELECT NaesbUserKey, UsKey, Inactive
+  FROM user_grants
+  WHERE NOT Inactive
+    AND NaesbUserKey = upper(${user_key})
+    AND regexp_full_match(${user_key}, '[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}')
+)
+SELECT InboundFileKey, UsKey, UsCommonCode, ThemKey, ThemCommonCode, Filename, Plaintext,
+       Ciphertext, ReceivedAt, TransactionId, Processed, InboundFileId, NaesbUserKey, Inactive,
+       org.Name AS UsName, partner.Name AS ThemName
+FROM opened
+JOIN us_orgs AS org USING (UsKey)
+JOIN inbound_files USING (UsKey)
+JOIN them_partners AS partner USING (ThemKey)

@@ -130,25 +130,31 @@ def org_listing_counts_both(ledger) -> DataFrame:
         .unionByName(org_listing_counts(ledger, "outbound").withColumn("direction", F.lit("outbound")))
 
 
+def user_listing_counts(ledger) -> DataFrame:
+    """Per user key with active grants and direction: the rows of its listing,
+    and how many of them are incomplete."""
+    grants = active_grant_rows(ledger.user_grants).select("NaesbUserKey", "UsKey")
+    return grants.join(org_listing_counts_both(ledger), on="UsKey").groupBy(
+        "NaesbUserKey", "direction").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_rejected").alias("n_rejected"))
+
+
 def with_listing_counts(ledger, requests: DataFrame, key: F.Column, direction: F.Column,
                         keep: list[str]) -> DataFrame:
     """One row per row of ``requests`` with ``n_rows`` and ``n_rejected`` of the
     listing of ``key`` (NULL: no listing) in ``direction``.
 
-    The requests are consumed once: each is left-joined with its user's active
-    grants and the per-organisation counts, then summed back by the ``keep``
-    columns (which must identify a request). Keys compare upper-cased when
-    they have the GUID form.
+    Each user's listing is counted once and joined to its requests one to one.
+    Keys compare upper-cased when they have the GUID form. Requests without a
+    key join on their own id, which no user has, so they spread over all tasks.
     """
-    tagged = requests.select(*keep, guid_text(key).alias("_user"), direction.alias("_direction"))
-    grants = active_grant_rows(ledger.user_grants).select(
-        F.col("NaesbUserKey").alias("_user"), "UsKey")
-    counts = org_listing_counts_both(ledger).withColumnRenamed("direction", "_direction")
-    joined = tagged.join(grants, on="_user", how="left").join(
-        counts, on=["UsKey", "_direction"], how="left")
-    return joined.groupBy(*keep).agg(
-        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
-        F.coalesce(F.sum("n_rejected"), F.lit(0)).cast("long").alias("n_rejected"))
+    counts = user_listing_counts(ledger).withColumnsRenamed(
+        {"NaesbUserKey": "_user", "direction": "_direction"})
+    tagged = requests.select(
+        *keep, F.coalesce(guid_text(key), F.concat(F.lit("request "), F.col("request_id").cast("string")))
+        .alias("_user"), direction.alias("_direction"))
+    return tagged.join(counts, on=["_user", "_direction"], how="left").select(
+        *keep, *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_rows", "n_rejected")))
 
 
 def complete_rows(rows: DataFrame, direction: str) -> DataFrame:

@@ -21,6 +21,7 @@ from fileledger.functions.text import email_norm, epoch_micros, utf8_length
 from fileledger.operators.credentials import match_credentials
 from fileledger.operators.dedup import one_per_key
 from fileledger.operators.sweeps import interval_events, open_counts
+from fileledger.plans.api_log import token_session_usage
 from fileledger.plans.base import ledger_job
 
 DEFAULT_CUTOFF = "2026-03-01"
@@ -71,10 +72,10 @@ def train_escalation_model(ledger, cutoff: str = DEFAULT_CUTOFF):
     Returns (fitted pipeline, partner rates, organisation rates, prior), the
     pieces needed to score new files.
     """
-    sent = one_per_key(ledger.outbound_files, "OutboundFileKey").where(
+    sent = ledger.outbound_files.where(
         F.col("Attempt1At").isNotNull() | F.col("Attempt2At").isNotNull()
         | F.col("Attempt3At").isNotNull())
-    rows = escalation_features(sent)
+    rows = one_per_key(escalation_features(sent), "OutboundFileKey")
     moment = F.lit(cutoff).cast("timestamp_ntz")
     train = rows.where(F.col("CreatedAt") < moment)
     prior = train.agg(F.avg("label")).scalar()
@@ -114,26 +115,26 @@ def load_escalation_model(path: str) -> PipelineModel:
 
 
 @ledger_job
-def partner_volume_forecast(ledger, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
+def partner_volume_forecast(ledger, horizon_days: int = 28, half_life_weeks: float = 8) -> DataFrame:
     """Each partner's daily inbound volume for the next ``horizon_days`` days.
 
-    The forecast for a day is the partner's mean count on the same weekday
-    over the last ``history_weeks`` weeks before the last day in the data
-    (days without files count as zero): a seasonal-naive baseline that keeps
-    weekly patterns and adapts to recent volume.
+    The forecast for a day is the partner's weighted mean count on the same
+    weekday since its first file (days without files count as zero). A week's
+    weight halves every ``half_life_weeks``, so the whole history counts and
+    recent volume counts most.
     """
     files = one_per_key(ledger.inbound_files.select("InboundFileKey", "ThemKey", "ReceivedAt"),
                         "InboundFileKey").where(F.col("ThemKey").isNotNull())
     daily = files.groupBy("ThemKey", F.to_date("ReceivedAt").alias("day")).agg(
         F.count(F.lit(1)).alias("n_files"))
     last_day = daily.agg(F.max("day")).scalar()
-    start = F.date_sub(last_day, 7 * history_weeks - 1)
-    partners = daily.select("ThemKey").distinct()
-    history = partners.select("ThemKey", F.explode(F.sequence(start, last_day)).alias("day")) \
-        .join(daily, on=["ThemKey", "day"], how="left").withColumn(
-        "n_files", F.coalesce("n_files", F.lit(0)))
+    partners = daily.groupBy("ThemKey").agg(F.min("day").alias("first_day"))
+    history = partners.select("ThemKey", F.explode(F.sequence("first_day", last_day)).alias("day")) \
+        .join(daily, on=["ThemKey", "day"], how="left")
+    weeks_ago = F.floor(F.date_diff(last_day, F.col("day")) / 7)
+    weight = F.pow(F.lit(0.5), weeks_ago / F.lit(half_life_weeks))
     profile = history.groupBy("ThemKey", F.dayofweek("day").alias("weekday")).agg(
-        F.avg("n_files").alias("forecast_files"))
+        (F.sum(weight * F.coalesce("n_files", F.lit(0))) / F.sum(weight)).alias("forecast_files"))
     future = partners.select("ThemKey", F.explode(F.sequence(
         F.date_add(last_day, 1), F.date_add(last_day, horizon_days))).alias("day")).withColumn(
         "weekday", F.dayofweek("day"))
@@ -142,37 +143,43 @@ def partner_volume_forecast(ledger, horizon_days: int = 28, history_weeks: int =
 
 
 @ledger_job
-def login_anomaly_scores(ledger, burst_minutes: int = 10) -> DataFrame:
-    """Scores each login attempt for unusual behaviour of its login name.
-
-    Two signals, each in [0, 1]: ``hour_rarity`` (how rarely the name is seen
-    at that hour of day, from its own history) and ``burst`` (attempts of the
-    name in the preceding ``burst_minutes`` minutes, saturating at ten), plus
-    a failure flag. ``score`` is their mean.
+def login_anomaly_scores(ledger, secret: str, burst_minutes: int = 10) -> DataFrame:
+    """Scores login attempts and API sessions for unusual behaviour of their account.
+
+    An API session is the use of one token, timed by its first request. Three
+    signals, each in [0, 1]: ``hour_rarity`` (how rarely the login name is seen
+    at that hour of day, from its own history), ``burst`` (events of the same
+    kind and name in the preceding ``burst_minutes`` minutes, saturating at ten)
+    and ``failed`` (a failed login; for a session the share of its requests
+    outside the token's validity). ``score`` is their mean. Attempts without an
+    email are judged together, as one name.
     """
-    checked = match_credentials(ledger.login_attempts, ledger.ledger_users).where(
-        F.col("email").isNotNull()).select(
-        "attempt_id", "ts", "authenticated", email_norm(F.col("email")).alias("email_norm"),
-        F.hour("ts").alias("hour"), epoch_micros(F.col("ts")).alias("t"))
-    per_hour = checked.groupBy("email_norm", "hour").agg(F.count(F.lit(1)).alias("_in_hour"))
-    peak = per_hour.groupBy("email_norm").agg(F.max("_in_hour").alias("_peak"))
+    attempts = match_credentials(ledger.login_attempts, ledger.ledger_users).select(
+        F.lit("login").alias("kind"), F.col("attempt_id").cast("string").alias("event_id"), "ts",
+        F.coalesce(email_norm(F.col("email")), F.lit("")).alias("email_norm"),
+        (~F.col("authenticated")).cast("double").alias("failed"))
+    sessions = token_session_usage.on(ledger, secret).select(
+        F.lit("session"), F.to_json(F.struct("name", "iat")), "first_ts",
+        F.coalesce(email_norm(F.col("name")), F.lit("")), 1 - F.col("n_valid") / F.col("n_requests"))
+    events = attempts.union(sessions).withColumns({
+        "hour": F.hour("ts"), "t": epoch_micros(F.col("ts")),
+        "who": F.concat_ws(" ", "kind", "email_norm")})
+    per_hour = events.groupBy("who", "hour").agg(F.count(F.lit(1)).alias("_in_hour"))
+    peak = per_hour.groupBy("who").agg(F.max("_in_hour").alias("_peak"))
     width = burst_minutes * 60 * 1_000_000
-    events = interval_events(checked, "email_norm", F.col("t"), F.col("t") + F.lit(width)) \
-        .withColumn("attempt_id", F.lit(None).cast("long"))
-    queries = checked.select("email_norm", "t", F.lit(0).alias("delta"),
-                             F.lit(True).alias("is_query"), "attempt_id")
-    recent = open_counts(events.unionByName(queries), "email_norm", "t", "delta", "is_query",
-                         bucket_width=86400 * 1_000_000).where("is_query").select(
-        "attempt_id", (F.col("open_count") - 1).alias("recent_attempts"))
-    scored = checked.join(per_hour, on=["email_norm", "hour"]).join(peak, on="email_norm") \
-        .join(recent, on="attempt_id")
+    opened = interval_events(events, "who", F.col("t"), F.col("t") + F.lit(width)) \
+        .withColumn("event_id", F.lit(None).cast("string"))
+    queries = events.select("who", "t", F.lit(0).alias("delta"), F.lit(True).alias("is_query"), "event_id")
+    recent = open_counts(opened.unionByName(queries), "who", "t", "delta", "is_query",
+                         bucket_width=3600 * 1_000_000).where("is_query").select(
+        "who", "event_id", (F.col("open_count") - 1).alias("recent_events"))
     hour_rarity = F.lit(1.0) - F.col("_in_hour") / F.col("_peak")
-    burst = F.least(F.col("recent_attempts") / 10.0, F.lit(1.0))
-    failed = (~F.col("authenticated")).cast("double")
-    return scored.select(
-        "attempt_id", "email_norm", "ts", hour_rarity.alias("hour_rarity"),
-        F.col("recent_attempts").cast("long").alias("recent_attempts"), burst.alias("burst"),
-        F.col("authenticated"), ((hour_rarity + burst + failed) / 3.0).alias("score"))
+    burst = F.least(F.col("recent_events") / 10.0, F.lit(1.0))
+    return events.join(per_hour, on=["who", "hour"]).join(peak, on="who").join(
+        recent, on=["who", "event_id"]).select(
+        "kind", "event_id", "email_norm", "ts", hour_rarity.alias("hour_rarity"),
+        F.col("recent_events").cast("long").alias("recent_events"), burst.alias("burst"), "failed",
+        ((hour_rarity + burst + F.col("failed")) / 3.0).alias("score"))
 
 
 @ledger_job
@@ -184,8 +191,6 @@ def payload_clusters(ledger, unusual_share: float = 0.01) -> DataFrame:
     the detail-line count and the line-ending style. Shapes held by less than
     ``unusual_share`` of the files are unusual.
     """
-    files = one_per_key(ledger.inbound_files.select("InboundFileKey", "Plaintext"),
-                        "InboundFileKey")
     lines = payload_lines(F.col("Plaintext"))
     tags = F.transform(lines, lambda x: F.regexp_extract(x, "^([A-Z]{3})\\|", 1))
     tags = F.transform(tags, lambda x: F.when(x == "", F.lit("?")).otherwise(x))
@@ -196,8 +201,8 @@ def payload_clusters(ledger, unusual_share: float = 0.01) -> DataFrame:
     size_class = (F.when(n_lin == 0, "none").when(n_lin <= 20, "small")
                   .when(n_lin <= 200, "medium").otherwise("large"))
     ending = F.when(F.col("Plaintext").contains("\r\n"), "crlf").otherwise("lf")
-    shaped = files.select("InboundFileKey", F.concat_ws(
-        " | ", doc, pattern, size_class, ending).alias("shape"))
+    shaped = one_per_key(ledger.inbound_files.select("InboundFileKey", F.concat_ws(
+        " | ", doc, pattern, size_class, ending).alias("shape")), "InboundFileKey")
     total = shaped.agg(F.count(F.lit(1))).scalar()
     sizes = shaped.groupBy("shape").agg(F.count(F.lit(1)).alias("cluster_size"))
     return shaped.join(sizes, on="shape").select(

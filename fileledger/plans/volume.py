@@ -18,17 +18,17 @@ from fileledger.operators.sweeps import previous_time
 from fileledger.plans.base import ledger_job
 
 
-def exchanged_files(ledger) -> DataFrame:
-    """direction, file_key, UsKey, ThemKey, at (the file's time) and bytes."""
-    inbound = one_per_key(ledger.inbound_files.select(
-        F.lit("inbound").alias("direction"), F.col("InboundFileKey").alias("file_key"),
-        "UsKey", "ThemKey", F.col("ReceivedAt").alias("at"),
-        utf8_length(F.col("Plaintext")).alias("bytes")), "file_key")
-    outbound = one_per_key(ledger.outbound_files.select(
-        F.lit("outbound").alias("direction"), F.col("OutboundFileKey").alias("file_key"),
-        "UsKey", "ThemKey", F.col("CreatedAt").alias("at"),
-        utf8_length(F.col("Plaintext")).alias("bytes")), "file_key")
-    return inbound.unionByName(outbound)
+def exchanged_files(ledger, with_bytes: bool = False) -> DataFrame:
+    """direction, file_key, UsKey, ThemKey and at (the file's time), and on
+    request the payload's bytes, for which alone payloads are read."""
+    parts = []
+    for direction, key, at in (("inbound", "InboundFileKey", "ReceivedAt"),
+                               ("outbound", "OutboundFileKey", "CreatedAt")):
+        size = [utf8_length(F.col("Plaintext")).alias("bytes")] if with_bytes else []
+        parts.append(one_per_key(ledger.table(f"{direction}_files").select(
+            F.lit(direction).alias("direction"), F.col(key).alias("file_key"),
+            "UsKey", "ThemKey", F.col(at).alias("at"), *size), "file_key"))
+    return parts[0].unionByName(parts[1])
 
 
 def inbound_by_partner(ledger) -> DataFrame:
@@ -39,7 +39,7 @@ def inbound_by_partner(ledger) -> DataFrame:
 @ledger_job
 def daily_file_volume(ledger) -> DataFrame:
     """Files and payload bytes per direction, organisation, partner and day."""
-    return exchanged_files(ledger).groupBy(
+    return exchanged_files(ledger, with_bytes=True).groupBy(
         "direction", "UsKey", "ThemKey", F.to_date("at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_files"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("payload_bytes"))
@@ -123,7 +123,7 @@ def partner_volume_anomalies(ledger, baseline_days: int = 28, z_limit: float = 3
 @ledger_job
 def payload_size_profile(ledger) -> DataFrame:
     """Payload size profile per direction and partner."""
-    return exchanged_files(ledger).groupBy("direction", "ThemKey").agg(
+    return exchanged_files(ledger, with_bytes=True).groupBy("direction", "ThemKey").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.sum((F.col("bytes") == 0).cast("long")).alias("n_empty"),
         F.min("bytes").alias("min_bytes"), F.max("bytes").alias("max_bytes"),

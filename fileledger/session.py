@@ -47,3 +47,17 @@ def ledger_session(app_name: str = "fileledger", master: str | None = None,
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that the driver and all executors can reach.
+
+    This is the session's checkpoint folder; where none is set, a folder in the
+    warehouse, which every executor shares as well, becomes it.
+    """
+    context = spark.sparkContext
+    base = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        context.setCheckpointDir(base)
+    return base.rstrip("/")

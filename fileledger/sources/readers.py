@@ -1,7 +1,7 @@
 """Readers for the ledger tables.
 
 ``read_table`` reads one table with its fixed schema. For Parquet the schema is
-checked against the file footer first, so a missing column or a changed type
+checked against the footers of all files first, so a missing column or a changed type
 fails fast instead of silently reading NULLs; nothing is ever inferred.
 Column pruning and filter pushdown are left to Catalyst: a job that selects
 two columns reads only those two from the files.
@@ -9,14 +9,25 @@ two columns reads only those two from the files.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import PurePath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fileledger.sources.schemas import SCHEMAS
 
 
+#: Footers read at the same time when the files of a table are checked.
+FOOTERS_AT_ONCE = 16
+
+#: Tables of the database that holds the ledger.
+DATABASE_TABLES = ("ledger_users", "user_grants", "us_orgs", "them_partners", "inbound_files",
+                   "outbound_files")
+
+
 class SchemaMismatch(ValueError):
     """A source table lacks a column of its fixed schema or has another type."""
 
@@ -39,30 +50,24 @@ def _check_schema(found, name: str) -> None:
             )
 
 
-# Tables whose footer schema has been checked, per Spark application.
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def read_table(spark: SparkSession, source: str, name: str, *, check: bool = True) -> DataFrame:
     """Read ledger table ``name`` from the Parquet folder ``source``.
 
-    The footer schema is compared with the fixed schema; the data is always
-    read with the fixed schema, never an inferred one, so columns come in the
-    fixed order and extra columns in the files are never read.
-    A table that passed the check is read with the fixed schema directly for
-    the rest of the Spark application (reading a footer costs a small job
-    per table); Parquet's reader still rejects a changed column type, but a
-    column removed by rewriting the table while the application runs is only
-    noticed by a new application.
+    The schema of every file is compared with the fixed schema on each read: a
+    file that lacks a column would otherwise give NULLs there. This costs one
+    look at each file's footer. The data is always read with the fixed schema,
+    never an inferred one, so columns come in the fixed order and extra columns
+    in the files are never read.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown ledger table {name!r}")
     path = table_path(source, name)
-    memo = (spark.sparkContext.applicationId, path)
-    if check and memo not in _CHECKED:
-        _check_schema(spark.read.parquet(path).schema, name)
-        _CHECKED.add(memo)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if check:
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            for found in pool.map(lambda file: spark.read.parquet(file).schema, table.inputFiles()):
+                _check_schema(found, name)
+    return table
 
 
 def read_jdbc_table(
@@ -83,7 +88,9 @@ def read_jdbc_table(
     (``partition_column``) so that the read runs as parallel range scans.
     Filters on the result are pushed into the database's WHERE clause.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", dbtable or name)
+    # Without the option, times would pass through the session's and the JVM's zone.
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", dbtable or name)
+              .option("preferTimestampNTZ", True))
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column is not None:
@@ -100,6 +107,10 @@ def read_jdbc_table(
         found = names.get(field.name.lower())
         if found is None:
             raise SchemaMismatch(f"{name}: column {field.name} is missing")
+        have = raw.schema[found].dataType
+        if isinstance(have, StringType) != isinstance(field.dataType, StringType):
+            raise SchemaMismatch(f"{name}.{field.name}: expected {field.dataType.simpleString()}, "
+                                 f"found {have.simpleString()}")
         cols.append(F.col(found).cast(field.dataType).alias(field.name))
     return raw.select(*cols)
 
@@ -145,3 +156,19 @@ class Ledger:
 def load_ledger(spark: SparkSession, source: str, *, check: bool = True) -> Ledger:
     """The ledger tables under the Parquet folder ``source``."""
     return Ledger(spark, source, check=check)
+
+
+def load_ledger_database(spark: SparkSession, url: str, *, properties: dict | None = None,
+                         table_names: Mapping[str, str] | None = None,
+                         partitioning: Mapping[str, dict] | None = None) -> Ledger:
+    """The six ledger tables of the database at a JDBC ``url``, for use by any job.
+
+    ``table_names`` gives a table's name in the database where it differs, and
+    ``partitioning`` the range options of :func:`read_jdbc_table` for tables to be
+    read in parallel pieces. A missing column or a column that does not have the
+    expected type fails the call.
+    """
+    return Ledger.of(spark, **{
+        name: read_jdbc_table(spark, url, name, dbtable=(table_names or {}).get(name),
+                              properties=properties, **(partitioning or {}).get(name, {}))
+        for name in DATABASE_TABLES})

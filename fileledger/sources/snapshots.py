@@ -1,49 +1,59 @@
-"""Versioned Parquet snapshots with an atomic switch.
-
-A snapshot folder holds numbered versions (``v1``, ``v2``, ...) and a
-``_current`` pointer naming the committed one. A writer writes the next
-version in full and only then replaces the pointer, so readers always see a
-complete version. A writer stopped before the switch leaves an uncommitted
-version that the next run overwrites, so reruns neither lose nor duplicate
-rows. The folder may be on any file system Spark writes to.
+"""Versioned Parquet snapshots that a stop cannot damage.
+
+A snapshot folder holds each version's data in a folder of its own, under a
+name never used before, and ``_versions``, to which a writer appends one small
+record (version number and folder) once the data is complete. The highest
+version recorded is the current one. Nothing is ever overwritten or deleted, so
+a writer stopped at any point leaves the committed versions as they were, and
+readers always see a complete one. The folder may be on any file system Spark
+writes to.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import functions as F
 
 
-def _pointer(root: str) -> str:
-    return f"{root}/_current"
+def _versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of each committed version."""
+    try:
+        rows = spark.read.text(f"{root}/_versions").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    records = sorted((r["version"], r["folder"]) for r in (json.loads(row[0]) for row in rows))
+    return dict(records)
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    """The committed version number of the snapshot at ``root``, or None."""
-    try:
-        row = spark.read.text(_pointer(root)).first()
-    except AnalysisException:
-        return None
-    return None if row is None else int(row[0])
+    """The number of the latest committed version of the snapshot, or None."""
+    return max(_versions(spark, root), default=None)
+
+
+def read_version(spark: SparkSession, root: str, version: int, schema=None) -> DataFrame:
+    """A committed version of the snapshot."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root}/{_versions(spark, root)[version]}")
 
 
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """The committed version of the snapshot, or None when there is none."""
+    """The latest committed version of the snapshot, or None when there is none."""
     version = current_version(spark, root)
-    if version is None:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{root}/v{version}")
+    return None if version is None else read_version(spark, root, version, schema)
 
 
 def commit_version(df: DataFrame, root: str, *, partition_by: list[str] | None = None) -> int:
-    """Writes ``df`` as the next version of ``root`` and switches the pointer to it."""
+    """Writes ``df`` as a new version of ``root`` and returns its number."""
     spark = df.sparkSession
     version = (current_version(spark, root) or 0) + 1
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/v{version}")
-    spark.createDataFrame([(str(version),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(_pointer(root))
+    folder = f"v{version}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by or ()).parquet(f"{root}/{folder}")
+    record = json.dumps({"version": version, "folder": folder})
+    spark.range(1).select(F.lit(record)).write.mode("append").text(f"{root}/_versions")
     return version

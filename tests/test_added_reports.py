@@ -55,16 +55,21 @@ def test_payload_party_check(spark):
 
 def test_unused_grants(spark):
     # Made-up accounts and tokens for the test.
-    users = [("AAAAAAAA-0000-4000-8000-000000000001", "N", "a@x.test", "pw", False)]
+    users = [("AAAAAAAA-0000-4000-8000-000000000001", "N", "a@x.test", "pw", False),
+             ("AAAAAAAA-0000-4000-8000-000000000004", "M", "b@x.test", "pw", False)]
     header = "Bearer " + token({"name": "a@x.test"}, secret=SECRET)
-    grants = [("AAAAAAAA-0000-4000-8000-000000000001", O1, False),
+    other = "Bearer " + token({"name": "B@x.test "}, secret=SECRET)
+    grants = [("AAAAAAAA-0000-4000-8000-000000000004", O1, False),
+              ("AAAAAAAA-0000-4000-8000-000000000001", O1, False),
               ("AAAAAAAA-0000-4000-8000-000000000002", O1, False),
               ("AAAAAAAA-0000-4000-8000-000000000003", O1, True)]
     requests = [(1, T, "/api/inboundfiles", header, '{"id": "aaaaaaaa-0000-4000-8000-000000000001"}'),
-                (2, T, "/api/inboundfiles", None, '{"id": "AAAAAAAA-0000-4000-8000-000000000002"}')]
+                (2, T, "/api/inboundfiles", None, '{"id": "AAAAAAAA-0000-4000-8000-000000000002"}'),
+                # Asking for another user's files counts for the one who asks.
+                (3, T, "/api/inboundfiles", other, '{"id": "AAAAAAAA-0000-4000-8000-000000000002"}')]
     led = ledger(spark, ledger_users=users, user_grants=grants, api_requests=requests,
                  us_orgs=[(O1, "Org")], them_partners=[(P1, "P")],
                  inbound_files=[inbound_row("I1", O1, P1)])
     got = {r.NaesbUserKey[-1]: (r.n_requests, r.unused) for r in
            api_log.unused_grants.on(led, SECRET).collect()}
-    assert got == {"1": (1, False), "2": (0, True)}
+    assert got == {"1": (1, False), "2": (0, True), "4": (1, False)}

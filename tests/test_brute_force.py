@@ -246,16 +246,17 @@ def test_escalation_model_beats_partner_baseline_minus_margin(spark, data_root):
         baseline.values, test.Escalated.values) - 0.02
 
 
-def test_forecast_equals_seasonal_naive(spark, source, tables):
+def test_forecast_weighs_the_whole_history_since_the_first_file(spark, source, tables):
     f = tables("inbound_files").drop_duplicates("InboundFileKey").dropna(subset=["ThemKey"])
     daily = f.assign(day=f.ReceivedAt.dt.normalize()).groupby(["ThemKey", "day"]).size()
     last = daily.index.get_level_values("day").max()
-    days = pd.date_range(last - pd.Timedelta(days=55), last)
     got = {(r.ThemKey, pd.Timestamp(r.day)): r.forecast_files
            for r in models.partner_volume_forecast(spark, source).collect()}
-    partner = daily.index.get_level_values("ThemKey")[0]
-    hist = daily.loc[partner].reindex(days, fill_value=0)
-    for h in range(1, 29):
-        day = last + pd.Timedelta(days=h)
-        same = hist[hist.index.dayofweek == day.dayofweek]
-        assert abs(got[(partner, day)] - same.mean()) < 1e-9
+    for partner in daily.index.get_level_values("ThemKey").unique()[:20]:
+        own = daily.loc[partner]
+        hist = own.reindex(pd.date_range(own.index.min(), last), fill_value=0)
+        for day in pd.date_range(last + pd.Timedelta(days=1), periods=28):
+            same = hist[hist.index.dayofweek == day.dayofweek]
+            weights = 0.5 ** ((last - same.index).days.to_numpy() // 7 / 8)
+            expected = (same * weights).sum() / weights.sum() if len(same) else 0
+            assert abs(got[(partner, day)] - expected) < 1e-9
