@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fileledger.functions.keys import guid_text
-from fileledger.functions.text import email_norm, epoch_seconds, truncate_to_hour
+from fileledger.functions.text import email_norm, epoch_seconds, from_epoch_seconds, truncate_to_hour
 from fileledger.operators.dedup import one_per_key
 from fileledger.operators.entitlements import active_grant_rows
 from fileledger.operators.requests import parse_requests
 from fileledger.operators.sweeps import interval_events, open_counts
 from fileledger.operators.tokens import SIGNED_STATUSES, audit_tokens
-from fileledger.plans.accounts import SESSION_TTL, session_intervals
+from fileledger.plans.accounts import SESSION_TTL, session_intervals, successful_logins
 from fileledger.plans.base import ledger_job
 from fileledger.plans.listings import (
     ROUTES, batch_listing, spec_for, with_listing_counts,
@@ -234,3 +234,19 @@ def unused_grants(ledger, secret: str) -> DataFrame:
         "NaesbUserKey", "UsKey",
         F.coalesce(F.col("n_requests"), F.lit(0)).cast("long").alias("n_requests"),
         "last_request_at", F.col("n_requests").isNull().alias("unused"))
+
+
+@ledger_job
+def request_latency_by_route(ledger, secret: str) -> DataFrame:
+    """Per route and login day, the time from a login to the first signed request
+    of its session."""
+    sessions = successful_logins(ledger.login_attempts, ledger.ledger_users).select(
+        F.col("email").alias("name"), epoch_seconds(F.col("ts")).alias("claim_iat")).distinct()
+    first = signed_requests(ledger, secret).where(epoch_seconds(F.col("ts")) >= F.col("claim_iat")).groupBy(
+        "name", "claim_iat").agg(F.min(F.struct("ts", "request_id", "route")).alias("first"))
+    latency = first.join(sessions, on=["name", "claim_iat"]).select(
+        "first.route", F.to_date(from_epoch_seconds(F.col("claim_iat"))).alias("day"),
+        (epoch_seconds(F.col("first.ts")) - F.col("claim_iat")).alias("latency"))
+    return latency.groupBy("route", "day").agg(
+        F.count(F.lit(1)).alias("n_sessions"), F.median("latency").alias("median_s"),
+        F.max("latency").alias("max_s"))

@@ -21,7 +21,7 @@ from fileledger.operators.records import (
     INBOUND_FILE_COLUMNS, OUTBOUND_FILE_COLUMNS, OUTBOUND_OPTIONAL, any_missing,
 )
 from fileledger.plans.base import ledger_job
-from fileledger.sources.schemas import SCHEMAS
+from fileledger.sources.schemas import LEDGER_TABLES, SCHEMAS
 from fileledger.sources.snapshots import commit_version, read_current
 
 # Columns that must hold a value for a row to enter the snapshot.
@@ -64,7 +64,7 @@ def ledger_snapshot_load(ledger) -> DataFrame:
     """Per ledger table: rows read, distinct rows, rows missing a required value
     and rows a snapshot load writes."""
     out = None
-    for name in SCHEMAS:
+    for name in LEDGER_TABLES:
         part = table_stats(ledger, name)
         out = part if out is None else out.unionByName(part)
     return out
@@ -74,7 +74,7 @@ def write_ledger_snapshot(ledger, snapshot_root: str, rejects_root: str) -> dict
     """Writes the distinct complete rows of every table as a new snapshot
     version and the incomplete ones, without secrets, as rejects."""
     versions = {}
-    for name in SCHEMAS:
+    for name in LEDGER_TABLES:
         distinct = distinct_rows(ledger.table(name))
         flagged = distinct.withColumn("_missing", any_missing(REQUIRED[name]))
         good = flagged.where(~F.col("_missing")).drop("_missing")

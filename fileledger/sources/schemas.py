@@ -60,8 +60,14 @@ SCHEMAS = {
     "api_requests": API_REQUESTS,
 }
 
+# The ledger's own tables, which a snapshot of it holds.
 LEDGER_TABLES = tuple(SCHEMAS)
 
+# Tables beside the ledger: the grants at an earlier time, and partners' receipts.
+SCHEMAS["user_grants_before"] = USER_GRANTS
+SCHEMAS["delivery_receipts"] = _struct(
+    ("receipt_id", L), ("ReceivedAt", TS), ("OutboundFileKey", S), ("Receipt", S))
+
 # The column whose equal values mark copies of one record in each table that
 # has such a key (rows equal in it are identical).
 RECORD_KEYS = {

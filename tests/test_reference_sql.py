@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from fileledger.plans import (
-    accounts, delivery, export, listings, quality, snapshot, volume,
+    accounts, changes, delivery, export, listings, quality, snapshot, volume,
 )
 from fileledger.plans.base import reference_sql, sql_literal
 from fileledger.streaming import jobs
@@ -59,6 +59,10 @@ JOBS = {
     "payload_trailer_check": (quality.payload_trailer_check, {}),
     "payload_field_extract": (quality.payload_field_extract, {}),
     "payload_party_check": (quality.payload_party_check, {}),
+    "partner_receipt_lag": (delivery.partner_receipt_lag, {}),
+    "partner_outages": (delivery.partner_outages, {}),
+    "grant_change_audit": (changes.grant_change_audit, {}),
+    "entitlement_delta": (changes.entitlement_delta, {}),
     "ledger_snapshot_load": (snapshot.ledger_snapshot_load, {}),
     "inbound_snapshot_upsert": (snapshot.inbound_snapshot_upsert, {}),
     "outbound_snapshot_upsert": (snapshot.outbound_snapshot_upsert, {}),

@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fileledger.plans import snapshot
+from fileledger.plans import changes, snapshot
 from fileledger.sources.readers import SchemaMismatch, load_ledger_database, read_table
 from fileledger.sources.snapshots import commit_version, current_version, read_current, read_version
-from tests.builders import O1, P1, U1, base_ledger, frame, inbound_row, ledger
+from tests.builders import O1, O2, P1, U1, U2, base_ledger, frame, inbound_row, ledger
 
 
 @pytest.mark.parametrize("step", ["parquet", "text"])
@@ -49,6 +49,20 @@ def test_a_late_file_without_a_column_is_noticed(spark, scratch):
         read_table(spark, scratch, "user_grants")
 
 
+def test_stored_entitlements_follow_the_grants(spark, scratch):
+    led = base_ledger(spark, user_grants_before=[(U1, O1, True), (U1, O2, False), (U2, O1, False)])
+    root = f"{scratch}/entitlements"
+    for _ in range(2):  # a rerun changes nothing
+        changes.update_entitlements(led, root)
+        stored = sorted(map(tuple, read_current(spark, root).collect()))
+        assert stored == sorted(map(tuple, changes.entitlements(led, led.user_grants).collect()))
+    versions = f"{scratch}/grants"
+    for grants in (led.user_grants_before, led.user_grants):
+        commit_version(grants, versions)
+    assert sorted(map(str, changes.compare_grant_versions(spark, versions, 1, 2).collect())) == sorted(
+        map(str, changes.grant_change_audit.on(led).collect()))
+
+
 def test_the_ledger_is_loaded_from_a_database_in_one_call(spark, scratch):
     # Derby runs inside Spark's own process, so this works without executors elsewhere.
     url = f"jdbc:derby:{scratch}/ledger;create=true"

@@ -81,3 +81,12 @@ def test_a_long_path_is_one_component(spark):
     edges = spark.createDataFrame([(f"v{i:04}", f"v{i + 1:04}") for i in range(299)], "src string, dst string")
     roots = {r.vid: r.root for r in graph.connected_components(vertices, edges).collect()}
     assert roots == {f"v{i:04}": "v0000" if i < 300 else "v0300" for i in range(301)}
+
+
+def test_latency_of_first_requests(spark):
+    login = NOW - dt.timedelta(seconds=10)
+    led = api_ledger(spark)
+    attempts = [(1, login, "a@x.test", "pw"), (2, login, "a@x.test", "pw"), (3, NOW, "b@x.test", "pw")]
+    led._tables["login_attempts"] = spark.createDataFrame(attempts, led.login_attempts.schema)
+    rows = api_log.request_latency_by_route.on(led, SECRET).collect()
+    assert [tuple(r) for r in rows] == [("/api/inboundfiles", DAY, 1, 10.0, 10)]
