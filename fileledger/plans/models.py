@@ -56,21 +56,18 @@ FEATURES = ["partner_rate", "partner_rate_raw", "partner_log_files", "log_bytes"
             "ciphered"]
 
 
-def _with_rates(rows: DataFrame, partner_rates: DataFrame, org_rates: DataFrame,
-                prior: F.Column) -> DataFrame:
-    return rows.join(partner_rates, on="ThemKey", how="left").join(
-        org_rates, on="UsKey", how="left").withColumn(
+def _with_rates(rows: DataFrame, partner_rates: DataFrame, prior: F.Column) -> DataFrame:
+    return rows.join(partner_rates, on="ThemKey", how="left").withColumn(
         "partner_rate", F.coalesce("partner_rate", prior)).withColumn(
         "partner_rate_raw", F.coalesce("partner_rate_raw", prior)).withColumn(
-        "partner_log_files", F.coalesce("partner_log_files", F.lit(0.0))).withColumn(
-        "org_rate", F.coalesce("org_rate", prior))
+        "partner_log_files", F.coalesce("partner_log_files", F.lit(0.0)))
 
 
 def train_escalation_model(ledger, cutoff: str = DEFAULT_CUTOFF):
     """Fits the escalation model on files created before ``cutoff``.
 
-    Returns (fitted pipeline, partner rates, organisation rates, prior), the
-    pieces needed to score new files.
+    Returns (fitted pipeline, partner rates, prior, recent files): the pieces
+    needed to score new files, and those to score.
     """
     sent = ledger.outbound_files.where(
         F.col("Attempt1At").isNotNull() | F.col("Attempt2At").isNotNull()
@@ -83,7 +80,6 @@ def train_escalation_model(ledger, cutoff: str = DEFAULT_CUTOFF):
         train.groupBy("ThemKey").agg(F.avg("label").alias("partner_rate_raw"),
                                      F.log1p(F.count(F.lit(1))).alias("partner_log_files")),
         on="ThemKey")
-    org_rates = _rate(train, "UsKey", prior, "org_rate")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features"),
@@ -91,20 +87,20 @@ def train_escalation_model(ledger, cutoff: str = DEFAULT_CUTOFF):
     ])
     # The optimiser passes over the training rows once per iteration, so they are
     # kept in memory (spilling to disk) for the fit and released after it.
-    training = _with_rates(train, partner_rates, org_rates, prior).persist(StorageLevel.MEMORY_AND_DISK)
+    training = _with_rates(train, partner_rates, prior).persist(StorageLevel.MEMORY_AND_DISK)
     model = pipeline.fit(training)
     training.unpersist()
-    return model, partner_rates, org_rates, prior, rows.where(F.col("CreatedAt") >= moment)
+    return model, partner_rates, prior, rows.where(F.col("CreatedAt") >= moment)
 
 
 @ledger_job
 def escalation_model(ledger, cutoff: str = DEFAULT_CUTOFF, model_path: str | None = None) -> DataFrame:
     """Escalation risk of files created on or after ``cutoff``, learned from the
     files before it; the fitted pipeline is saved to ``model_path`` if given."""
-    model, partner_rates, org_rates, prior, recent = train_escalation_model(ledger, cutoff)
+    model, partner_rates, prior, recent = train_escalation_model(ledger, cutoff)
     if model_path:
         model.write().overwrite().save(model_path)
-    scored = model.transform(_with_rates(recent, partner_rates, org_rates, prior))
+    scored = model.transform(_with_rates(recent, partner_rates, prior))
     return scored.select("OutboundFileKey",
                          F.get(vector_to_array(F.col("probability")), 1).alias("score"),
                          "Escalated")

@@ -50,9 +50,11 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def table_stats(ledger, name: str) -> DataFrame:
     df = ledger.table(name)
     n_read = df.agg(F.count(F.lit(1))).scalar()
-    checked = distinct_rows(df).agg(
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.sum(any_missing(REQUIRED[name]).cast("long")).alias("n_missing"))
+    # Rows are told apart by a digest, so payloads are read but never shuffled.
+    values = F.to_json(F.array(*(F.col(c).cast("string") for c in df.columns)))
+    checked = df.select(F.sha2(values, 256).alias("row"), any_missing(REQUIRED[name]).alias("missing")) \
+        .distinct().agg(F.count(F.lit(1)).alias("n_distinct"),
+                        F.sum(F.col("missing").cast("long")).alias("n_missing"))
     return checked.select(
         F.lit(name).alias("table_name"), n_read.alias("n_read"), "n_distinct",
         F.coalesce("n_missing", F.lit(0)).cast("long").alias("n_missing"),
