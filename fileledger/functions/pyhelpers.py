@@ -34,9 +34,9 @@ def _reject_constant(name):
 
 
 def body_id(body: str | None) -> str | None:
-    """The requested id of one request body, reading members in text order:
-    the last member named ``id`` in any letter case, when the body is a JSON
-    object and that member a non-empty string."""
+    """The requested id of one request body: the last string among the members
+    named ``id`` in any letter case, unless it is empty. A null member changes
+    nothing, one of any other type makes the request invalid."""
     if body is None:
         return None
     try:
@@ -46,14 +46,14 @@ def body_id(body: str | None) -> str | None:
         return None
     if not isinstance(pairs, _Members):
         return None
-    value, found = None, False
+    value = None
     for key, item in pairs:
-        if key.lower() == "id":
-            value, found = item, True
-    if found and isinstance(value, str) and len(value) > 0:
-        # Half of a surrogate pair is no character and has no UTF-8 form.
-        return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-    return None
+        if key.lower() == "id" and item is not None:
+            if not isinstance(item, str):
+                return None
+            value = item
+    # Half of a surrogate pair is no character and has no UTF-8 form.
+    return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace") if value else None
 
 
 def normalise_company_name(name: str | None) -> str | None:

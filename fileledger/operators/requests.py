@@ -1,8 +1,8 @@
 """Listing requests: extract the requested user key from each JSON body.
 
-A body is valid when it is a JSON object with a member named ``id`` in any
-letter case whose value is a non-empty string; when several members match,
-the last one in the text wins. The id is kept exactly as written.
+A body is valid when it is a JSON object whose members named ``id``, in any letter
+case, are strings or nulls, and the last string among them is not empty. That
+string is the id, kept exactly as written.
 
 Most bodies are resolved inside the JVM: ``try_parse_json`` gives a variant,
 its member map gives the value and ``schema_of_variant`` its type. A variant

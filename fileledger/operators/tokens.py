@@ -13,7 +13,7 @@ characters (which are not checked). Its verdict is the first that applies:
 * ``valid``.
 
 ``now`` is the request's own time in whole epoch seconds, so reruns agree.
-Time claims must be JSON numbers (truncated to whole seconds); absent or
+Time claims must be JSON numbers (truncated to whole seconds); absent, zero or
 non-numeric claims pass, and ``iss`` is not compared. Everything runs as
 column expressions: decoding with ``try_to_binary``, JSON with variants and
 the HMAC with ``sha2``.
@@ -76,16 +76,16 @@ def audit_tokens(requests: DataFrame, secret: str, *, header: str = "auth_header
     given_sig = F.lower(F.hex(b64url_decode(F.get(F.col("_parts"), 2))))
     expected_sig = hmac_hex_by_alg(signing_input, F.col("_alg"), secret)
     now_s = epoch_seconds(F.col(now))
-    exp = _numeric_claim(F.col("_claims"), "exp")
-    iat = _numeric_claim(F.col("_claims"), "iat")
-    nbf = _numeric_claim(F.col("_claims"), "nbf")
+    exp, iat, nbf = (_numeric_claim(F.col("_claims"), name) for name in ("exp", "iat", "nbf"))
+    # A time of 0 stands for none.
+    ends, starts, allowed = (F.nullif(claim, F.lit(0)) for claim in (exp, iat, nbf))
     malformed = F.col("_head").isNull() | F.col("_claims").isNull()
     status = (
         F.when(malformed, F.lit("malformed"))
         .when(~F.coalesce(F.col("_alg").isin(*HMAC_ALGORITHMS), F.lit(False)), F.lit("bad_alg"))
         .when(~F.coalesce(given_sig == expected_sig, F.lit(False)), F.lit("bad_signature"))
-        .when(F.coalesce(now_s > exp, F.lit(False)), F.lit("expired"))
-        .when(F.coalesce(now_s < iat, F.lit(False)) | F.coalesce(now_s < nbf, F.lit(False)),
+        .when(F.coalesce(now_s > ends, F.lit(False)), F.lit("expired"))
+        .when(F.coalesce(now_s < starts, F.lit(False)) | F.coalesce(now_s < allowed, F.lit(False)),
               F.lit("not_yet_valid"))
         .otherwise(F.lit("valid"))
     )

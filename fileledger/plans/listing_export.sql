@@ -8,12 +8,11 @@ WITH r AS (
               THEN list_filter(json_keys(body), lambda x: lower(x) = 'id') END AS ks
   FROM r
 ), v AS (
-  SELECT request_id,
-         CASE WHEN len(ks) > 0 THEN json_type(body, '$."' || ks[-1] || '"') END AS t,
-         CASE WHEN len(ks) > 0 THEN json_extract_string(body, '$."' || ks[-1] || '"') END AS s
+  SELECT request_id, CASE WHEN len(list_filter(ks, lambda x: json_type(body, '$."' || x || '"') NOT IN ('VARCHAR', 'NULL'))) = 0
+    THEN json_extract_string(body, '$."' || list_filter(ks, lambda x: json_type(body, '$."' || x || '"') = 'VARCHAR')[-1] || '"') END AS s
   FROM k
 ), q AS (
-  SELECT request_id, coalesce(t = 'VARCHAR' AND length(s) > 0, false) AS ok_body,
+  SELECT request_id, coalesce(length(s) > 0, false) AS ok_body,
          CASE WHEN regexp_matches(s, '^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$') THEN upper(s) END AS user_key FROM v
 ), rows AS (
   SELECT q.request_id, count(*) AS n_rows, count(*) FILTER (WHERE ${missing}) AS n_rejected

@@ -21,6 +21,9 @@ BODIES = [
     ('{"id":"\\ud800","ID":"\\ud800"}', "�"),
     ('{"id":"x","id":"y"}', "y"),
     ('{"id":"x","id":["y"]}', None),
+    ('{"id":"x","ID":null}', "x"),
+    ('{"id":7,"ID":"x"}', None),
+    ('{"id":"x","Id":""}', None),
     ('{"b":{"id":"x","id":"y"}}', None),
     ("[" * 5000, None),
     ("\x00{}", None),

@@ -48,6 +48,7 @@ CASES = [
     (15, "Bearer " + token({"name": "a@x.test", "exp": NOW_S - 0.5}), "expired"),
     (16, "Bearer " + b64(b"[1]") + "." + b64(b"{}") + ".c2ln", "malformed"),
     (17, "Bearer " + token({"name": "a@x.test"}) + "x!", "bad_signature"),
+    (19, "Bearer " + token({"name": "a@x.test", "exp": 0, "iat": 0.5}), "valid"),
     (18, "Bearer " + token({"name": "a@x.test"}, alg="RS256"), "bad_alg"),
 ]
 
