@@ -55,31 +55,29 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 def start_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring starts that have the same smallest gram: that gram,
-    the first start and the number of starts of each run, and how often the gram
-    occurs there, as a text may repeat itself within a run."""
+    the first start and the number of starts of each run. Also returns the gram of
+    every place that is the smallest in some string, sorted: a text may repeat
+    itself within a run, and then its gram occurs there several times."""
     none = np.empty(0, np.int64)
     if len(data) < length:
-        return np.empty(0, np.uint64), none, none, none
-    grams = window_hashes(data, GRAM)
-    least = sliding_least(grams, length - GRAM + 1)
+        return np.empty(0, np.uint64), none, none, np.empty(0, np.uint64)
+    grams, width = window_hashes(data, GRAM), length - GRAM + 1
+    least = sliding_least(grams, width)
+    # A gram is the smallest of some string if it equals the greatest of the
+    # minima around it (complements turn the greatest into the least).
+    around = ~sliding_least(~np.pad(least, width - 1), width)
+    chosen = np.sort(grams[grams == around])
     inside = np.zeros(len(data) + 1, np.int32)
     whole = np.diff(bounds) >= length
     np.add.at(inside, bounds[:-1][whole], 1)
     np.add.at(inside, bounds[1:][whole] - length + 1, -1)
     starts = np.flatnonzero(np.cumsum(inside[:len(least)]))
     if not len(starts):
-        return np.empty(0, np.uint64), none, none, none
+        return np.empty(0, np.uint64), none, none, chosen
     least = least[starts]
     edge = np.flatnonzero(np.concatenate(
         [[True], (least[1:] != least[:-1]) | (np.diff(starts) != 1)]))
-    least, first, count = least[edge], starts[edge], np.diff(np.append(edge, len(starts)))
-    times = []
-    for part in range(0, len(first), 10_000):
-        part = slice(part, part + 10_000)
-        reach = count[part] + length - GRAM
-        equal = grams[each_start(first[part], reach)] == np.repeat(least[part], reach)
-        times.append(np.add.reduceat(equal, np.cumsum(reach) - reach, dtype=np.int64))
-    return least, first, count, np.concatenate(times)
+    return least[edge], starts[edge], np.diff(np.append(edge, len(starts))), chosen
 
 
 def each_start(first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -145,9 +143,8 @@ def _shards(docs: DataFrame, length: int) -> DataFrame:
         for batch in pieces_of(batches, 2):
             data, bounds = text_bytes(batch.column(2))
             ids, digests = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            grams, first, count, inner = start_runs(data, bounds, length)
-            _, kind, times = np.unique(grams, return_inverse=True, return_counts=True)
-            again = (times[kind] > 1) | (inner > 1)
+            grams, first, count, places = start_runs(data, bounds, length)
+            again = np.searchsorted(places, grams, "right") - np.searchsorted(places, grams) > 1
             starts = each_start(first, count)
             grams = np.repeat(grams, count)
             repeated = np.zeros(len(starts), bool)
@@ -229,8 +226,12 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
     copies of each other.
     """
     text = text_of(text_column)
-    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST)).alias("id"),
-                       F.xxhash64(text).alias("digest"), text.alias("text"))
+    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST)).alias("id"), text.alias("text"))
+    # Texts that share an id are told apart by a digest, which others do without.
+    shared = stored(rows.groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("shared")),
+                    "shared-ids")
+    rows = rows.join(shared, "id", "left").select(
+        "id", F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0)).alias("digest"), "text")
     runs = stored(_shards(rows, length), "start-runs")
 
     # A gram of one run only has no equal in another shard.
