@@ -61,7 +61,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces_of(batches: Iterator[pa.RecordBatch], column: int,
-              limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+              limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each has about ``limit`` bytes in ``column`` (a
     longer row stands alone), which bounds the memory of array operations."""
     for batch in batches:

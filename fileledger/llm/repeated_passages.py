@@ -29,6 +29,8 @@ from fileledger.llm.shingles import mixed, powers
 
 #: Bytes of the grams that lead equal strings to each other.
 GRAM = 24
+#: Bytes of text in one suffix array, about.
+SHARD_BYTES = 4 << 20
 #: The place of rows without an id: after all others.
 LAST = 2 ** 63 - 1
 
@@ -140,7 +142,7 @@ def _shards(docs: DataFrame, length: int) -> DataFrame:
     that are first in their shard with it."""
 
     def find(batches):
-        for batch in pieces_of(batches, 2):
+        for batch in pieces_of(batches, 2, SHARD_BYTES):
             data, bounds = text_bytes(batch.column(2))
             ids, digests = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             grams, first, count, places = start_runs(data, bounds, length)

@@ -39,7 +39,7 @@ def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``length``."""
     store = process_store()
     if len(store.get("powers", ((),))[0]) < length:
-        size = 1 << max(20, int(length).bit_length())
+        size = max(1 << 20, length * 5 // 4)
         store["powers"] = tuple(
             np.multiply.accumulate(np.concatenate(
                 [np.ones(1, np.uint64), np.full(size - 1, base, np.uint64)]))

@@ -15,7 +15,7 @@ import struct
 from fileledger.llm.common import process_store
 
 #: Distinct words whose ids a worker keeps before it starts afresh.
-KNOWN_WORDS = 1_200_000
+KNOWN_WORDS = 500_000
 
 #: Runs of white space form tokens of their own, so a text is not cut within
 #: them: these find texts in which a space may stand next to other white space.
