@@ -100,8 +100,20 @@ def beside_next(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     order = F.coalesce("id", F.lit(-2 ** 63))
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     steps = [i / ranges for i in range(1, ranges + 1)]
-    found = rows.agg(F.percentile_approx(order, steps, max(10_000, 10 * ranges)), F.max(order)).first()
-    firsts = np.array(sorted({*(found[0] or ()), *(found[1:] if found[0] else ())}), np.int64)
+    # Percentiles are computed in doubles, which hold no long id exactly: they only cut the
+    # ranges, whose bounds are the largest ids found in them.
+    found = rows.agg(F.percentile_approx(order, steps, max(10_000, 10 * ranges))).first()[0]
+    cuts = np.unique(np.array(found or (), np.int64))
+
+    def largest(batches):
+        for batch in batches:
+            ids = np.sort(batch.column(0).to_numpy())
+            at, again = np.unique(np.searchsorted(cuts, ids)[::-1], return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(ids[::-1][again])], names=["bucket", "id"])
+
+    bounds = rows.select(order.alias("id")).mapInArrow(largest, "bucket long, id long").groupBy("bucket").agg(
+        F.max("id"))
+    firsts = np.array(sorted(r[1] for r in bounds.collect()), np.int64)
 
     def deal(batches):
         """Range k holds the ids from ``firsts[k]`` down to just above ``firsts[k - 1]``."""

@@ -171,6 +171,15 @@ def test_each_document_meets_the_next_one(spark):
     assert fingerprints(beside_next(odd_table(spark).limit(0))).count() == 0
 
 
+def test_next_documents_with_ids_that_doubles_cannot_hold(spark):
+    rng = random.Random(17)
+    texts = {2 ** 60 + rng.randrange(2 ** 40): f"text {i}" for i in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    order = sorted(texts, reverse=True)
+    assert sorted(map(tuple, beside_next(docs).collect()), reverse=True) == [
+        (one, texts[one], texts[other]) for one, other in zip(order, [*order[1:], order[0]])]
+
+
 def test_pipeline_runs_all_stages(spark, scratch):
     rng = random.Random(12)
     texts = [" ".join(words(rng, 60)) for _ in range(80)]
