@@ -143,9 +143,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float
 GROUP = ["key", "low_block", "high_block"]
 
 
-def _bucket_rows(buckets: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of all buckets that still hold several components, sorted by
-    bucket. Buckets above the block size are dealt out as pairs of blocks.
+def _bucket_rows(buckets: DataFrame, sets: DataFrame, components: DataFrame, *more: str) -> DataFrame:
+    """The members of all buckets that still hold several components, with their
+    sizes, signatures and the columns ``more`` of ``sets``. Buckets above the block size are dealt out as pairs of blocks.
     Buckets of two have been compared already."""
     labelled = buckets.where("members > 2").join(
         components.toDF("id", "component"), "id", "left").select(
@@ -154,7 +154,7 @@ def _bucket_rows(buckets: DataFrame, sets: DataFrame, components: DataFrame) ->
         F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
     blocks = F.ceil(F.col("members") / BLOCK)
     return (labelled.join(several.select("key"), "key")
-            .join(sets.select("id", "size", "sign"), "id")
+            .join(sets.select("id", "size", "sign", *more), "id")
             .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
             .withColumn("low_block", F.least("block", "with"))
@@ -214,11 +214,12 @@ def _nearest(rows: DataFrame, similarity: float) -> DataFrame:
 def _remaining_links(rows: DataFrame, words: int, similarity: float) -> DataFrame:
     """All links between members of different components of a bucket, compared
     on the full sets within the task: only links leave it, and no more of them
-    than join the components. A pair is compared in its first common bucket."""
+    than join the components. A pair is compared in its first common bucket,
+    which the bucket keys of both (``keys``) tell."""
     floor, share = _floor(similarity), Fraction(str(similarity))
 
     def compare(group):
-        labels = group["label"].copy()
+        labels, keys = group["label"].copy(), np.stack(group["keys"])
         sets = {}
 
         def shingles(row):
@@ -228,8 +229,8 @@ def _remaining_links(rows: DataFrame, words: int, similarity: float) -> DataFram
 
         for row in range(len(labels)):
             later = np.arange(len(labels)) > row
-            near, equal = _similar_rows(group, row, later & (labels != labels[row]), similarity, floor)
-            first = equal.reshape(len(near), BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
+            near, _ = _similar_rows(group, row, later & (labels != labels[row]), similarity, floor)
+            first = (keys[near] == keys[row]).argmax(axis=1)
             for other in near[first == group["band"][row]].tolist():
                 if labels[other] != labels[row] and _linked(shingles(row), shingles(other), share):
                     labels[labels == labels[other]] = labels[row]
@@ -269,7 +270,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     if not pairs.isEmpty():
         open_texts = _texts_of(pairs, texts)
         links = links.union(stored(_confirmed(pairs, open_texts, words, similarity), "links"))
-        rest = _bucket_rows(buckets, sets, star_components(links)).join(open_texts, "id")
+        rest = _bucket_rows(buckets, sets, star_components(links), "keys").join(open_texts, "id")
         links = links.union(stored(_remaining_links(rest, words, similarity), "links"))
     components = star_components(links)
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from fileledger.llm.components import star_components
 from fileledger.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups
-from fileledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from fileledger.llm.near_duplicates import (
+    _bucket_rows, _remaining_links, _signatures, drop_near_duplicates, near_duplicate_groups,
+)
 from tests.llm.builders import odd_table, table, words
 
 
@@ -74,6 +76,22 @@ def test_near_duplicates_equal_all_pairs(spark):
                for r in rows)
 
 
+def test_pairs_in_crowded_buckets_are_compared_once_and_all(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(1500):
+        base = words(rng, 64)
+        texts += [" ".join(base), " ".join(base[:57] + words(rng, 7))]
+    docs = table(spark, texts).select(F.col("doc_id").alias("id"), "text")
+    sets = _signatures(docs, 5).localCheckpoint()
+    keys = {r["id"]: set(r["keys"]) for r in sets.collect()}
+    expected = {(i + 1, i) for i in range(1, 3000, 2) if keys[i] & keys[i + 1]}
+    buckets = sets.select("id", F.posexplode("keys").alias("band", "key"), F.lit(3).alias("members"))
+    alone = spark.createDataFrame([], "vertex long, component long")
+    rest = _bucket_rows(buckets, sets, alone, "keys").join(docs, "id")
+    assert {tuple(r) for r in _remaining_links(rest, 5, 0.75).collect()} == expected
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = near_duplicate_groups(odd_table(spark)).collect()
     assert len(rows) == 11
