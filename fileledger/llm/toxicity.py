@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fileledger.llm.common import pieces_of, stored, text_bytes, text_of
-from fileledger.llm.near_duplicates import hash_factors, signature
-from fileledger.llm.shingles import shingle_sets
+from fileledger.llm.common import pieces_of, stored, text_of
+from fileledger.llm.near_duplicates import near_duplicate_groups
 from fileledger.llm.transducers import Transducer, composed, within
 
 #: Labelled documents that a model is learned from, at most.
@@ -143,29 +142,19 @@ def _lexicon(counts: list, toxic: int, clean: int, tested: int) -> tuple[dict, d
 
 
 def _without_copies(rows: DataFrame) -> DataFrame:
-    """``toxic`` and ``text`` of one document of each group of near copies.
+    """``toxic`` and ``text`` of one document of each group of near copies with
+    the same label.
 
     The words of a text that was copied often would seem typical of its label.
-    Near copies have the same smallest shingle under most hash functions.
     """
-    names = [f"least_{i}" for i in range(8)]
-
-    def sign(batches):
-        for batch in pieces_of(batches, 2):
-            least = np.array([signature(found, *hash_factors(len(names)))
-                              for found in shingle_sets(*text_bytes(batch.column(2)))])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *(pa.array(column.view(np.int64)) for column in least.T.copy())],
-                names=["id", "toxic", "text", *names])
-
-    rows = rows.select("id", "toxic", "text")
-    kind = T.StructType([*rows.schema, *(T.StructField(name, T.LongType()) for name in names)])
-    signed = stored(rows.mapInArrow(sign, kind), "labelled-texts")
-    single = signed.drop("text")
-    for name in names:
-        single = single.groupBy(name).agg(
-            F.min(F.struct("id", "toxic", *(n for n in names if n != name))).alias("row")).select(name, "row.*")
-    return signed.join(F.broadcast(single.select("id", "toxic")), ["id", "toxic"]).select("toxic", "text")
+    rows = stored(rows.select("id", "toxic", "text").withColumn("row", F.monotonically_increasing_id()),
+                  "labelled-texts")
+    # A mark before each word of toxic texts: texts with different labels share no shingle.
+    marked = F.when(F.col("toxic") == 1, F.regexp_replace("text", r"([^\x20\x09-\x0D]+)", "\x01$1"))
+    groups = near_duplicate_groups(rows.select("row", F.coalesce(marked, "text").alias("text")), "row")
+    single = rows.select("id", "row").join(groups.select(F.col("id").alias("row"), "component"), "row").groupBy(
+        "component").agg(F.min(F.struct("id", "row"))["row"].alias("row"))
+    return rows.join(F.broadcast(single.select("row")), "row").select("toxic", "text")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
