@@ -4,7 +4,8 @@ Known forms are found by pattern. Any other long run of letters and digits is
 a candidate: its encoding is inferred from its characters, and a battery of
 tests asks whether it could be random in that encoding: chi-squared for an
 even use of the alphabet, runs above and below its middle, and correlation of
-neighbours. Names and identifiers fail; keys pass.
+neighbours. Strings without digits are also tested for letters as common as in
+words. Names and identifiers fail; keys pass.
 
 With many candidates some random strings fail by chance. Candidates are
 therefore called not random by false-discovery control within classes of
@@ -16,6 +17,7 @@ counts of p-values are shuffled.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,13 +33,19 @@ FORMS = (("assign", ASSIGN, 2, 8),
          ("hex", r"[0-9a-f]{32,}", 0, 32))
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 #: Encodings by the characters that a string may have, the narrowest first.
-ENCODINGS = (("^[0-9a-f]+$", "0123456789abcdef"),
+ENCODINGS = (("^[0-9]+$", "0123456789"),
+             ("^[a-z]+$", "abcdefghijklmnopqrstuvwxyz"),
+             ("^[A-Z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+             ("^[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
+             ("^[0-9a-f]+$", "0123456789abcdef"),
              ("^[0-9A-F]+$", "0123456789ABCDEF"),
              ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
              ("^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
              ("^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
              ("^[0-9A-Za-z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
              ("", "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz"))
+#: About how many of a thousand letters in words are a, b, c and so on.
+LETTERS = (82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1)
 #: Share of false ones allowed among the strings that are called not random.
 FALSE_DISCOVERIES = 0.05
 
@@ -78,6 +86,19 @@ def two_sided(z: Column) -> Column:
                       F.lit(1e-300))
 
 
+def like_words(value: Column) -> Column:
+    """The chance that evenly drawn letters are together as common in words as
+    those of ``value``, by their summed logarithms."""
+    logs = [math.log(count) for count in LETTERS]
+    mean = sum(logs) / len(logs)
+    spread = (sum((log - mean) ** 2 for log in logs) / len(logs)) ** 0.5
+    table = F.array(*(F.lit((log - mean) / spread) for log in logs))
+    letters = F.filter(F.split(F.lower(value), ""), lambda c: c.between("a", "z"))
+    z = F.aggregate(letters, F.lit(0.0), lambda total, c: total + F.element_at(table, F.ascii(c) - 96)) / F.sqrt(
+        F.greatest(F.size(letters), F.lit(1)))
+    return F.when(z > 0, two_sided(z) / 2).otherwise(F.lit(1.0))
+
+
 def randomness(value: Column) -> Column:
     """The least p-value of the battery, corrected for the number of tests."""
     alphabet = reduce(lambda rest, e: F.when(value.rlike(e[0]), e[1]).otherwise(rest),
@@ -104,8 +125,9 @@ def randomness(value: Column) -> Column:
         runs = (turns - expected) / F.sqrt(expected * (expected - 1) / (n - 1))
         # A string on one side of the alphabet, or of one letter, isn't random.
         one_sided = F.when(even > 0, two_sided(even) / 2).otherwise(F.lit(1.0))
-        return F.when((spread == 0) | (expected <= 1), F.lit(1e-300)).otherwise(
-            F.least(F.lit(1.0), 3 * F.least(one_sided, two_sided(serial), two_sided(runs))))
+        least = F.least(one_sided, two_sided(serial), two_sided(runs))
+        least = F.when(value.rlike("[0-9]"), 3 * least).otherwise(4 * F.least(least, like_words(value)))
+        return F.when((spread == 0) | (expected <= 1), F.lit(1e-300)).otherwise(F.least(F.lit(1.0), least))
 
     codes = F.transform(F.filter(F.split(value, ""), lambda c: c != ""),
                         lambda c: F.position(c, alphabet).cast("double"))
@@ -146,8 +168,7 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     known = F.array_sort(F.concat(*(spans(text, pattern, group, least, kind, rank)
                                     for rank, (kind, pattern, group, least) in enumerate(FORMS))))
     others = spans(text, CANDIDATE, 0, 20, "random", len(FORMS))
-    found = rows.select("id", known.alias("known"), F.filter(
-        others, lambda c: c["value"].rlike("[0-9]") & c["value"].rlike("[A-Za-z]")).alias("others"))
+    found = rows.select("id", known.alias("known"), others.alias("others"))
     found = found.withColumn("others", F.filter("others", lambda c: ~F.exists(
         "known", lambda k: (k["start"] < c["stop"]) & (c["start"] < k["stop"]))))
     found = stored(found.withColumn("others", F.transform("others", lambda c: F.struct(
