@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from fileledger.llm.common import new_folder
 from fileledger.llm.exact_duplicates import exact_duplicate_groups
+from fileledger.llm.hard_negatives import hard_negatives
 from fileledger.llm.licences import licence_notices
+from fileledger.llm.manifest import dataset_manifest, digest, folded, siblings
 from fileledger.llm.merkle import beside_next, fingerprints
 from fileledger.llm.near_duplicates import near_duplicate_groups
 from fileledger.llm.packing import packed_documents
 from fileledger.llm.repeated_passages import without_repeats
+from fileledger.llm.repeated_phrases import without_repeated_phrases
 from fileledger.llm.secret_scan import secrets
 from fileledger.llm.source_mix import mixed_documents
 from fileledger.llm.token_store import stored_documents, write_tokens
@@ -106,3 +109,29 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices of all documents."""
     return licence_notices(documents(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. Every seventh vector moves on to
+    the next of the ten labels first."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents, and whether each document still belongs to
+    it after a third of them had their capital letters changed."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = digest(*map(F.col, columns[:-1]), F.translate("text", capitals, capitals.lower()))
+    found = dataset_manifest(documents(spark, folder), columns,
+                             changed=F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, changed))
+    return found.withColumn("folded_root", folded(F.coalesce("changed", "leaf"), F.col("path"))).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings(F.col("path")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without windows of 35 words that occur elsewhere."""
+    return without_repeated_phrases(documents(spark, folder)).withColumnRenamed("id", "doc_id")

@@ -28,10 +28,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def byte_codes() -> np.ndarray:
-    """A code for each byte; capital ASCII letters have those of small ones."""
+def byte_codes(fold_case: bool = True) -> np.ndarray:
+    """A code for each byte; capital ASCII letters have those of small ones if
+    ``fold_case``."""
     codes = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(ODD_BASE))
-    codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
+    if fold_case:
+        codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
     return codes
 
 
@@ -47,7 +49,8 @@ def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return store["powers"]
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray,
+                fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a batch, and each text's boundaries in them."""
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
@@ -70,7 +73,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     stops = np.flatnonzero(ends)
     up, down = powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(byte_codes()[data] * up[:len(data)], out=sums[1:])
+    np.cumsum(byte_codes(fold_case)[data] * up[:len(data)], out=sums[1:])
     return mixed((sums[stops] - sums[starts]) * down[starts]), np.searchsorted(starts, bounds)
 
 
