@@ -40,6 +40,21 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+#: The id of rows without one: after all others.
+LAST = 2 ** 63 - 1
+
+
+def told_apart(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``id``, ``digest`` and ``text`` of every row. The digest tells the texts that
+    share an id apart; it is 0 for ids that occur once."""
+    rows = docs.select(F.coalesce(F.col(f"`{id_column}`").cast("long"), F.lit(LAST)).alias("id"),
+                       text_of(text_column).alias("text"))
+    shared = stored(rows.groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("shared")),
+                    "shared-ids")
+    return rows.join(shared, "id", "left").select(
+        "id", F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0)).alias("digest"), "text")
+
+
 def process_store() -> dict:
     """A dictionary that lives as long as the Python worker, so that what one
     task has loaded serves the next one."""
@@ -60,6 +75,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds.astype(np.int64) - bounds[0]
 
 
+def each_start(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """All numbers of the runs that begin at ``first``."""
+    total = np.cumsum(count)
+    return np.arange(total[-1] if len(total) else 0) + np.repeat(first - total + count, count)
+
+
 def pieces_of(batches: Iterator[pa.RecordBatch], column: int,
               limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each has about ``limit`` bytes in ``column`` (a

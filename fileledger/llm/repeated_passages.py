@@ -24,15 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fileledger.llm.common import pieces_of, runs_of, stored, text_bytes, text_of
+from fileledger.llm.common import LAST, each_start, pieces_of, runs_of, stored, text_bytes, told_apart
 from fileledger.llm.shingles import mixed, powers
 
 #: Bytes of the grams that lead equal strings to each other.
 GRAM = 24
 #: Bytes of text in one suffix array, about.
 SHARD_BYTES = 4 << 20
-#: The place of rows without an id: after all others.
-LAST = 2 ** 63 - 1
 
 
 def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -82,12 +80,6 @@ def start_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nd
     return least[edge], starts[edge], np.diff(np.append(edge, len(starts))), chosen
 
 
-def each_start(first: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """All numbers of the runs that begin at ``first``."""
-    total = np.cumsum(count)
-    return np.arange(total[-1] if len(total) else 0) + np.repeat(first - total + count, count)
-
-
 def equal_prefixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Classes of the suffixes at ``starts`` that share their first ``length`` bytes.
 
@@ -227,13 +219,7 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
     after all others, and rows that repeat both id and text do not count as
     copies of each other.
     """
-    text = text_of(text_column)
-    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(LAST)).alias("id"), text.alias("text"))
-    # Texts that share an id are told apart by a digest, which others do without.
-    shared = stored(rows.groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("shared")),
-                    "shared-ids")
-    rows = rows.join(shared, "id", "left").select(
-        "id", F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0)).alias("digest"), "text")
+    rows = told_apart(docs, id_column, text_column)
     runs = stored(_shards(rows, length), "start-runs")
 
     # A gram of one run only has no equal in another shard.

@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fileledger.llm.common import pieces_of, runs_of, stored, text_bytes, text_of
+from fileledger.llm.common import LAST, pieces_of, runs_of, stored, text_bytes, told_apart
 from fileledger.llm.shingles import mixed, powers, word_hashes
 
 #: Words of the grams that lead equal windows to each other.
@@ -37,8 +37,6 @@ GRAM = 8
 CROWDED = 5_000
 #: Segments that one automaton serves, about.
 SEGMENTS = 10_000
-#: The place of rows without an id: after all others.
-LAST = 2 ** 63 - 1
 
 SEGMENT = "gram long, wording long, id long, digest long, first long, count long"
 NAMES = ["gram", "wording", "id", "digest", "first", "count"]
@@ -119,16 +117,17 @@ def _single_windows(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(find, SEGMENT)
 
 
-def _wordings(segments: DataFrame) -> DataFrame:
-    """Each wording of a gram once, with its copies and one place where it stands."""
-    return stored(segments.groupBy("gram", "wording").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "digest", "first", "count")).alias("place")), "wordings")
+def _repeated(segments: DataFrame) -> DataFrame:
+    """The segments whose gram occurs more than once."""
+    grams = segments.groupBy("gram").count().where("count > 1").select("gram")
+    return stored(segments.join(grams, "gram"), "repeated-segments")
 
 
-def _grams(wordings: DataFrame) -> DataFrame:
-    """The grams that occur more than once, with the number of their wordings."""
-    return stored(wordings.groupBy("gram").agg(F.sum("copies").alias("places"), F.count("*").alias("wordings"))
-                  .where("places > 1").select("gram", "wordings"), "grams")
+def _wordings(segments: DataFrame) -> DataFrame:
+    """Each wording of a gram once, whether it occurs again, and one place where it stands."""
+    return segments.groupBy("gram", "wording").agg(
+        (F.count("*") > 1).alias("again"), F.min(F.struct("id", "digest", "first", "count")).alias("place")
+    ).select("gram", "wording", "again", "place.*")
 
 
 def _listed(runs: DataFrame, *names: str) -> DataFrame:
@@ -225,26 +224,18 @@ def without_repeated_phrases(docs: DataFrame, length: int = 35, id_column: str =
     those that repeat an id or a whole row, or have no id: equal rows remove each other's words.
     ``crowded`` is the number of wordings from which a gram is dealt out.
     """
-    text = text_of(text_column)
-    texts = docs.select(F.coalesce(F.col(f"`{id_column}`").cast("long"), F.lit(LAST)).alias("id"),
-                        F.xxhash64(text).alias("digest"), text.alias("text"))
-    segments = stored(_segments(texts, length), "segments")
-    wordings = _wordings(segments)
-    grams = _grams(wordings)
-    hot = grams.where(F.col("wordings") > crowded).select("gram")
+    texts = told_apart(docs, id_column, text_column)
+    segments = _repeated(stored(_segments(texts, length), "segments"))
+    wordings = stored(_wordings(segments), "wordings")
+    hot = stored(wordings.groupBy("gram").count().where(F.col("count") > crowded).select("gram"), "crowded-grams")
     if not hot.isEmpty():
         runs = _listed(segments.join(hot, "gram", "left_semi"), "first", "count")
-        copies = texts.join(runs, ["id", "digest"]).select("id", "digest", "text", "runs")
-        single = stored(_single_windows(copies, length), "windows")
+        single = _repeated(stored(_single_windows(texts.join(runs, ["id", "digest"]), length), "windows"))
         segments = segments.join(hot, "gram", "left_anti").union(single)
-        more = _wordings(single)
-        wordings = wordings.join(hot, "gram", "left_anti").union(more)
-        grams = grams.where(F.col("wordings") <= crowded).union(_grams(more))
-
-    shown = wordings.join(grams, "gram", "left_semi").select(
-        "gram", "wording", (F.col("copies") > 1).alias("again"), "place.*")
-    shown = _listed(shown, "gram", "wording", "again", "first", "count")
-    passages = _cut(texts.join(shown, ["id", "digest"]).select("id", "digest", "text", "runs"), length)
+        wordings = wordings.join(hot, "gram", "left_anti").union(_wordings(single))
+
+    shown = _listed(wordings, "gram", "wording", "again", "first", "count")
+    passages = _cut(texts.join(shown, ["id", "digest"]), length)
     found = stored(_located(passages, length), "located")
     repeated = _listed(segments.join(found, ["gram", "wording"]).select(
         "id", "digest", (F.col("first") + F.col("start")).alias("first"), F.col("windows").alias("count")),
