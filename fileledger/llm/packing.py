@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fileledger.llm.common import pieces_of, stored, text_of
-from fileledger.llm.tokens import encoder
+from fileledger.llm.tokens import ENCODED_BYTES, encoder
 
 #: Share of a sequence from which a bin counts as nearly full.
 NEARLY_FULL = 0.998
@@ -39,9 +39,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int,
     def cut(batches):
         encode = encoder(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
-        for batch in pieces_of(batches, 1):
+        for batch in pieces_of(batches, 1, ENCODED_BYTES):
             out = {name: [] for name in ("at", "piece", "start", "length", "crc")}
-            for at, ids in enumerate(encode(batch.column(1).to_pylist())):
+            for at, ids in enumerate(encode(batch.column(1))):
                 ids += end
                 for piece, first in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[first:first + 4 * length]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fileledger.llm.common import pieces_of, text_of
-from fileledger.llm.tokens import encoder
+from fileledger.llm.tokens import ENCODED_BYTES, encoder
 
 #: Tokens after which a segment ends with its current document.
 SEGMENT_TOKENS = 1 << 17
@@ -113,8 +113,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
                 names=["part", "segment", "ids", "counts", "codes"])
 
         size = 0
-        for batch in pieces_of(batches, 1):
-            for doc_id, tokens in zip(batch.column(0).to_pylist(), to_ids(batch.column(1).to_pylist())):
+        for batch in pieces_of(batches, 1, ENCODED_BYTES):
+            for doc_id, tokens in zip(batch.column(0).to_pylist(), to_ids(batch.column(1))):
                 held.append((doc_id, tokens + end))
                 size += len(tokens) // 4 + 1
                 if size >= SEGMENT_TOKENS:

@@ -1,9 +1,10 @@
 """Encoding texts with a tokenizer file, each distinct word only once.
 
-Tokenizers of the byte-pair kind cut a text into words before they look for
-ids, so a text may be cut before a space and its words' ids looked up. Words
-not met before are encoded by the tokenizer itself; the ids of a worker's
-recent words stay in memory.
+Tokenizers of the byte-pair kind cut a text into words before they look for ids, and
+white space begins a word. So a text may be cut before single spaces and before line ends, and
+its words' ids looked up. A batch is cut and its distinct words are found by Arrow; words
+not met before are encoded by the tokenizer itself, and the ids of a worker's recent words
+stay in memory.
 """
 
 from __future__ import annotations
@@ -12,26 +13,34 @@ import os
 import re
 import struct
 
-from fileledger.llm.common import process_store
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from fileledger.llm.common import each_start, process_store
 
 #: Distinct words whose ids a worker keeps before it starts afresh.
 KNOWN_WORDS = 700_000
 
-#: Runs of white space form tokens of their own, so a text is not cut within
-#: them: these find texts in which a space may stand next to other white space.
-SPACE_RUNS = ("  ", "\n ", " \n")
-OTHER_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0  -     　]")
+#: Bytes of text to encode at a time, about.
+ENCODED_BYTES = 2 << 20
+
+#: Texts in which a space stands next to other white space, or with white space other than
+#: spaces and line ends, are not cut.
+UNCUT = "  |\n | \n|[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 class WordEncoder:
-    """Encodes texts to ids as little-endian unsigned 32-bit integers."""
+    """Encodes texts to ids as little-endian unsigned 32-bit integers, with the ids
+    that the tokenizer gives without special tokens around a text."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # Strings of special tokens within a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        # Strings that the tokenizer looks for before it cuts words.
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = "|".join([UNCUT, *added])
         self.known: dict[str, bytes] = {}
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
@@ -39,32 +48,34 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in found]
 
-    def _learn(self, words: list[str]) -> None:
-        """Adds words, each of them following a space. Full stops and commas
-        after a letter or digit are words of their own to the tokenizer."""
-        stems = [word.rstrip(".,") for word in words]
-        stems = [stem if stem and stem[-1].isalnum() else word for stem, word in zip(stems, words)]
-        new = list(set(stems).difference(self.known))
-        self.known.update(zip(new, self.encode_whole([" " + stem for stem in new])))
-        tails = list({word[len(stem):] for stem, word in zip(stems, words)})
-        ends = dict(zip(tails, self.encode_whole(tails)))
-        for stem, word in zip(stems, words):
-            self.known[word] = self.known[stem] + ends[word[len(stem):]]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        whole = [any(run in text for run in SPACE_RUNS) or bool(OTHER_SPACE.search(text))
-                 for text in texts]
-        cut = [[] if kept else text.split(" ") for kept, text in zip(whole, texts)]
-        starts = iter(self.encode_whole([
-            text if kept else words[0] for kept, text, words in zip(whole, texts, cut)]))
-        words = set().union(*(words[1:] for words in cut))
-        new = words.difference(self.known)
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        """The ids of words that follow a space, or begin with line ends."""
+        new = [word for word in words if word not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
             new = words
-        self._learn(list(new))
-        ids = self.known.__getitem__
-        return [next(starts) + b"".join(map(ids, words[1:])) for words in cut]
+        self.known.update(zip(new, self.encode_whole([
+            word if word.startswith("\n") else " " + word for word in new])))
+        return [self.known[word] for word in words]
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        if not len(texts):
+            return []
+        whole = pc.match_substring_regex(texts, self.uncut)
+        cut = pc.split_pattern(pc.if_else(whole, "", pc.replace_substring_regex(texts, r"(\n+)", r" \1")), " ")
+        bounds = cut.offsets.to_numpy().astype(np.int64)
+        firsts = cut.flatten().take(pa.array(bounds[:-1]))
+        begins = self.encode_whole(pc.if_else(whole, texts, firsts).to_pylist())
+        words = cut.flatten().dictionary_encode()
+        ids = self._ids_of(words.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        which = words.indices.to_numpy()
+        counts = sizes[which]
+        counts[bounds[:-1]] = 0  # First words follow no space.
+        every = np.frombuffer(b"".join(ids), "<u4")[each_start((np.cumsum(sizes) - sizes)[which], counts)]
+        ends = np.concatenate([[0], np.cumsum(counts)])[bounds]
+        return [begin + every[first:last].tobytes()
+                for begin, first, last in zip(begins, ends[:-1].tolist(), ends[1:].tolist())]
 
 
 def encoder(path: str) -> WordEncoder:

@@ -5,8 +5,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fileledger.llm import packing
@@ -27,9 +29,10 @@ def test_words_encode_as_in_the_whole_text(name):
     rng = random.Random(7)
     texts = ["".join(rng.choice(" .,'\n\tabAé1-_sΣ́ 　") for _ in range(rng.randint(0, 14)))
              for _ in range(5000)]
-    texts += ["<|endoftext|> x", "it's A.B. c,, d", "日本語. テスト"]
-    encode = WordEncoder(tokenizer(name))
-    assert encode(texts) == encode.encode_whole(texts)
+    texts += ["<|endoftext|> x", "a <|endoftext|> b", "a<|startoftext|>b c", "it's A.B. c,, d", "日本語. テスト",
+              "a\n\n\nb c\n\nd\n", "\na b"]
+    plain = Tokenizer.from_file(tokenizer(name)).encode_batch(texts, add_special_tokens=False)
+    assert WordEncoder(tokenizer(name))(pa.array(texts)) == [np.array(e.ids, "<u4").tobytes() for e in plain]
 
 
 @pytest.mark.parametrize("count", [0, 1, 511, 512, 513, 3000])
