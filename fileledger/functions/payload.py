@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def payload_lines(text: Column) -> Column:
     """The non-empty lines of a payload, with a trailing CR removed from each."""
-    lines = F.transform(F.split(text, "\n", -1), lambda x: F.regexp_replace(x, "\r$", ""))
+    lines = F.transform(F.split(text, "\n", -1), lambda x: F.regexp_replace(x, "\r\\z", ""))
     return F.filter(lines, lambda x: F.length(x) > 0)
 
 

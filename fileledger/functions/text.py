@@ -24,6 +24,19 @@ def stripped(col: Column) -> Column:
     return F.btrim(col, F.lit(" \t\n\v\f\r"))
 
 
+def single_json(text: Column) -> Column:
+    """``text`` if it is one JSON value and nothing else, or NULL.
+
+    Spark's JSON functions ignore whatever follows the first value. So the text
+    becomes the first element of an array whose second is the text's own digest,
+    which the text cannot contain: only if the text is a single value does that
+    element stand where it should.
+    """
+    mark = F.sha2(text, 256)
+    array = F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
+    return F.when(F.get_json_object(array, "$[1]") == mark, text)
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole epoch seconds of a ``timestamp_ntz`` read as UTC (truncated)."""
     return (

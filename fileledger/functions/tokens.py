@@ -5,15 +5,17 @@ definition (RFC 2104) with ``sha2``:
 
     HMAC(K, m) = H((K' xor opad) || H((K' xor ipad) || m))
 
-The key-dependent pads are derived once on the driver from the secret
-parameter; every row then costs two ``sha2`` calls inside whole-stage codegen.
+The key-dependent pads are derived once on the driver from the secret parameter
+and reach the rows through a join with one broadcast row, so that query plans and
+event logs, which show literals, hold nothing of the key. Every row then costs two
+``sha2`` calls inside whole-stage codegen.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Hash bits and block size in bytes of each accepted HMAC algorithm.
@@ -32,19 +34,30 @@ def hmac_pads(secret: str, alg: str) -> tuple[bytes, bytes]:
     return bytes(b ^ 0x36 for b in key), bytes(b ^ 0x5C for b in key)
 
 
-def hmac_hex(message: Column, secret: str, alg: str) -> Column:
-    """Lower-case hex HMAC of the binary ``message`` with ``secret``."""
+def with_signing_key(df: DataFrame, secret: str) -> DataFrame:
+    """Adds ``_signing_key``, the pads of ``secret`` by algorithm, for ``hmac_hex``."""
+    if not secret:
+        raise ValueError("a signing secret is required")
+    pad = "struct<inner:binary,outer:binary>"
+    key = df.sparkSession.createDataFrame(
+        [(tuple(hmac_pads(secret, alg) for alg in HMAC_ALGORITHMS),)],
+        f"_signing_key struct<{','.join(f'{alg}:{pad}' for alg in HMAC_ALGORITHMS)}>")
+    return df.crossJoin(F.broadcast(key))
+
+
+def hmac_hex(message: Column, alg: str) -> Column:
+    """Lower-case hex HMAC of the binary ``message`` with the row's signing key."""
     bits, _ = HMAC_ALGORITHMS[alg]
-    inner_pad, outer_pad = hmac_pads(secret, alg)
-    inner = F.unhex(F.sha2(F.concat(F.lit(inner_pad), message), bits))
-    return F.sha2(F.concat(F.lit(outer_pad), inner), bits)
+    key = F.col("_signing_key")[alg]
+    inner = F.unhex(F.sha2(F.concat(key["inner"], message), bits))
+    return F.sha2(F.concat(key["outer"], inner), bits)
 
 
-def hmac_hex_by_alg(message: Column, alg: Column, secret: str) -> Column:
+def hmac_hex_by_alg(message: Column, alg: Column) -> Column:
     """HMAC hex of ``message`` using the algorithm named by the ``alg`` column."""
     out = None
     for name in HMAC_ALGORITHMS:
-        branch = hmac_hex(message, secret, name)
+        branch = hmac_hex(message, name)
         out = F.when(alg == name, branch) if out is None else out.when(alg == name, branch)
     return out
 

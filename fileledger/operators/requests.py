@@ -1,6 +1,6 @@
 """Listing requests: extract the requested user key from each JSON body.
 
-A body is valid when it is a JSON object whose members named ``id``, in any letter
+A body is valid when it is a JSON object, with nothing after it, whose members named ``id``, in any letter
 case, are strings or nulls, and the last string among them is not empty. That
 string is the id, kept exactly as written.
 
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fileledger.functions.pyhelpers import body_id, parse_bodies
+from fileledger.functions.text import single_json
 
 __all__ = ["body_id", "parse_requests"]
 
@@ -28,14 +29,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     Other columns of ``requests`` are carried along unchanged.
     """
-    v = F.try_parse_json(F.col("body"))
+    v = F.try_parse_json(single_json(F.col("body")))
     members = F.try_variant_get(v, "$", "map<string,variant>")
     with_map = requests.withColumn("_members", members).withColumn(
         "_id_keys", F.filter(F.map_keys(F.col("_members")), lambda k: F.lower(k) == "id")
     )
     resolvable = F.col("body").isNull() | (
         F.col("_members").isNotNull() & (F.size(F.col("_id_keys")) <= 1)
-    ) | (F.try_parse_json(F.col("body")).isNotNull() & F.col("_members").isNull())
+    ) | (v.isNotNull() & F.col("_members").isNull())
 
     value = F.element_at(F.col("_members"), F.get(F.col("_id_keys"), 0))
     text = F.try_variant_get(value, "$", "string")

@@ -87,6 +87,61 @@ def interval_events(intervals: DataFrame, key: str, start: Column, end_exclusive
     return starts.unionByName(ends)
 
 
+def count_since(events: DataFrame, key: str, order: list[str], resets: str, bucket: Column) -> DataFrame:
+    """Adds ``n_since``: the events of the same ``key`` that came before, back to the
+    latest one for which ``resets`` is true, which isn't counted.
+
+    ``order`` names the columns that order a key's events, all different in at least
+    one; ``bucket`` grows with them. Counted per (key, bucket); what a bucket leaves open
+    is carried on to the next ones. A NULL key is a group of its own.
+    """
+    staged = events.withColumn("_bucket", bucket)
+    place = F.struct(*order)
+    last = staged.where(resets).groupBy(key, "_bucket").agg(F.max(place).alias("_last"))
+    last = last.select(F.col(key).alias("_pkey"), F.col("_bucket").alias("_pbucket"), "_last")
+    same = F.col(key).eqNullSafe(F.col("_pkey")) & (F.col("_bucket") == F.col("_pbucket"))
+    # A bucket leaves the events after its last reset, or all if it has none.
+    left = staged.join(last, same, "left").groupBy(key, "_bucket").agg(
+        F.count(F.when(F.col("_last").isNull() | (place > F.col("_last")), 1)).alias("_left"),
+        F.max(F.col("_last").isNotNull().cast("int")).alias("_reset"))
+    buckets = Window.partitionBy(key).orderBy("_bucket")
+    left = left.withColumn("_stretch", F.sum("_reset").over(buckets)).withColumn(
+        "_open", F.sum("_left").over(Window.partitionBy(key, "_stretch").orderBy("_bucket")))
+    carried = left.select(F.col(key).alias("_pkey"), F.col("_bucket").alias("_pbucket"),
+                          F.coalesce(F.lag("_open").over(buckets), F.lit(0)).alias("_carried"))
+    inside = Window.partitionBy(key, "_bucket").orderBy(*order)
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    number = F.row_number().over(inside)
+    return staged.join(carried, same).withColumn("_number", number).withColumn(
+        "_from", F.max(F.when(F.col(resets), F.col("_number"))).over(before)).withColumn(
+        "n_since", F.col("_number") - 1 - F.coalesce("_from", -F.col("_carried"))).drop(
+        "_bucket", "_pkey", "_pbucket", "_carried", "_number", "_from")
+
+
+def running_totals(rows: DataFrame, key: str, time: str, bucket: Column, *,
+                   sums: list[str], greatest: list[str]) -> DataFrame:
+    """Replaces the columns ``sums`` and ``greatest`` by their running sums and maxima over
+    the rows of the same ``key`` up to and with each row. A key has one row for each ``time``.
+
+    Like the other sweeps, each bucket is summed on its own, on top of the totals of the earlier ones.
+    """
+    def added(name, carried, within):
+        return F.coalesce(carried, F.lit(0)) + within if name in sums else F.greatest(carried, within)
+
+    def total(name):
+        return F.sum(name) if name in sums else F.max(name)
+
+    names = [*sums, *greatest]
+    staged = rows.withColumn("_bucket", bucket)
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = staged.groupBy(key, "_bucket").agg(*(total(name).alias(name) for name in names)).select(
+        key, "_bucket", *(total(name).over(earlier).alias(f"_before_{name}") for name in names))
+    inside = Window.partitionBy(key, "_bucket").orderBy(time)
+    others = [name for name in rows.columns if name not in names]
+    return staged.join(carried, [key, "_bucket"]).select(*others, *(
+        added(name, F.col(f"_before_{name}"), total(name).over(inside)).alias(name) for name in names))
+
+
 def previous_time(df: DataFrame, key: str, time: str, *, bucket_width: int,
                   time_value=None) -> DataFrame:
     """The distinct (``key``, ``time``) pairs of ``df`` with ``prev_time``: the

@@ -24,8 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fileledger.functions.text import epoch_seconds
-from fileledger.functions.tokens import HMAC_ALGORITHMS, b64url_decode, hmac_hex_by_alg
+from fileledger.functions.text import epoch_seconds, single_json
+from fileledger.functions.tokens import HMAC_ALGORITHMS, b64url_decode, hmac_hex_by_alg, with_signing_key
 
 SIGNED_STATUSES = ("expired", "not_yet_valid", "valid")
 
@@ -38,13 +38,11 @@ def _json_object(segment: Column) -> Column:
     JSON text that parses and starts with ``{`` (after JSON white space) is an
     object; testing the text keeps the parse to one evaluation per row.
     """
-    text = F.try_validate_utf8(b64url_decode(segment).cast("string"))
+    text = single_json(F.try_validate_utf8(b64url_decode(segment).cast("string")))
     # A variant has no repeated members; of those, the last one of each claim counts.
     claims = F.to_json(F.from_json(text, "alg variant, name variant, iat variant, exp variant, nbf variant"))
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    repeated = F.when(single, F.try_parse_json(claims))
     return F.when(F.ltrim(text, F.lit(" \t\n\r")).startswith("{"),
-                  F.coalesce(F.try_parse_json(text), repeated))
+                  F.coalesce(F.try_parse_json(text), F.try_parse_json(claims)))
 
 
 def _numeric_claim(claims: Column, name: str) -> Column:
@@ -59,12 +57,10 @@ def audit_tokens(requests: DataFrame, secret: str, *, header: str = "auth_header
                  now: str = "ts") -> DataFrame:
     """Adds ``status``, ``name`` (signature holding only) and the numeric
     claims ``claim_iat`` and ``claim_exp`` to each row of ``requests``."""
-    if not secret:
-        raise ValueError("a signing secret is required")
     token = F.when(F.length(F.col(header)) >= 7, F.substr(F.col(header), F.lit(8)))
     parts = F.split(token, "\\.", -1)
     staged = (
-        requests.withColumn("_parts", parts)
+        with_signing_key(requests, secret).withColumn("_parts", parts)
         .withColumn("_three", F.coalesce(F.size("_parts") == 3, F.lit(False)))
         .withColumn("_head", F.when(F.col("_three"), _json_object(F.get(F.col("_parts"), 0))))
         .withColumn("_claims", F.when(F.col("_three"), _json_object(F.get(F.col("_parts"), 1))))
@@ -74,7 +70,7 @@ def audit_tokens(requests: DataFrame, secret: str, *, header: str = "auth_header
         F.concat_ws(".", F.get(F.col("_parts"), 0), F.get(F.col("_parts"), 1)), "UTF-8"
     )
     given_sig = F.lower(F.hex(b64url_decode(F.get(F.col("_parts"), 2))))
-    expected_sig = hmac_hex_by_alg(signing_input, F.col("_alg"), secret)
+    expected_sig = hmac_hex_by_alg(signing_input, F.col("_alg"))
     now_s = epoch_seconds(F.col(now))
     exp, iat, nbf = (_numeric_claim(F.col("_claims"), name) for name in ("exp", "iat", "nbf"))
     # A time of 0 stands for none.
@@ -100,4 +96,4 @@ def audit_tokens(requests: DataFrame, secret: str, *, header: str = "auth_header
         .withColumn("claim_iat", iat)
         .withColumn("claim_exp", exp)
     )
-    return out.drop("_parts", "_three", "_head", "_claims", "_alg")
+    return out.drop("_signing_key", "_parts", "_three", "_head", "_claims", "_alg")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fileledger.functions.text import email_norm, epoch_micros, epoch_seconds, from_epoch_seconds
-from fileledger.functions.tokens import b64url_encode, go_json_escape, hmac_hex
+from fileledger.functions.tokens import b64url_encode, go_json_escape, hmac_hex, with_signing_key
 from fileledger.operators.credentials import match_credentials, successful_logins
 from fileledger.operators.entitlements import active_grant_rows
 from fileledger.operators.sweeps import interval_events, open_counts
@@ -45,23 +45,24 @@ def session_claims(ledger, issuer: str, ttl: int = SESSION_TTL) -> DataFrame:
     return claims_of(successful_logins(ledger.login_attempts, ledger.ledger_users), issuer, ttl)
 
 
-def signed_token(name, iat, exp, issuer: str, secret: str):
-    """The HS256 token of the claims {name, exp, iat, iss}, as issued at login."""
+def signed_token(name, iat, exp, issuer: str):
+    """The HS256 token of the claims {name, exp, iat, iss}, as issued at login, signed
+    with the row's signing key."""
     claims = F.to_json(F.struct(name.alias("name"), exp.alias("exp"), iat.alias("iat"),
                                 F.lit(issuer).alias("iss")))
     header = b64url_encode(F.lit(TOKEN_HEADER.encode("utf-8")))
     signing_input = F.concat(header, F.lit("."),
                              b64url_encode(F.encode(go_json_escape(claims), "UTF-8")))
-    signature = b64url_encode(F.unhex(hmac_hex(F.encode(signing_input, "UTF-8"), secret, "HS256")))
+    signature = b64url_encode(F.unhex(hmac_hex(F.encode(signing_input, "UTF-8"), "HS256")))
     return F.concat(signing_input, F.lit("."), signature)
 
 
 @ledger_job
 def login_responses(ledger, secret: str, issuer: str) -> DataFrame:
     """The response of the login route to each distinct attempt."""
-    if not secret or not issuer:
-        raise ValueError("a secret and an issuer are required")
-    checked = match_credentials(ledger.login_attempts, ledger.ledger_users)
+    if not issuer:
+        raise ValueError("an issuer is required")
+    checked = with_signing_key(match_credentials(ledger.login_attempts, ledger.ledger_users), secret)
     ok = F.col("authenticated")
     iat = epoch_seconds(F.col("ts"))
     exp = iat + F.lit(SESSION_TTL)
@@ -74,7 +75,7 @@ def login_responses(ledger, secret: str, issuer: str) -> DataFrame:
         F.col("IsAdmin").alias("user_admin"),
         F.when(ok, iat).alias("iat"),
         F.when(ok, exp).alias("exp"),
-        F.when(ok, signed_token(F.col("email"), iat, exp, issuer, secret)).alias("token"),
+        F.when(ok, signed_token(F.col("email"), iat, exp, issuer)).alias("token"),
     )
 
 

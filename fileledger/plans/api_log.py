@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from fileledger.functions.keys import guid_text
 from fileledger.functions.text import email_norm, epoch_seconds, from_epoch_seconds, truncate_to_hour
+from fileledger.operators.credentials import match_credentials
 from fileledger.operators.dedup import one_per_key
 from fileledger.operators.entitlements import active_grant_rows
 from fileledger.operators.requests import parse_requests
-from fileledger.operators.sweeps import interval_events, open_counts
+from fileledger.operators.sweeps import count_since, interval_events, open_counts
 from fileledger.operators.tokens import SIGNED_STATUSES, audit_tokens
 from fileledger.plans.accounts import SESSION_TTL, session_intervals, successful_logins
 from fileledger.plans.base import ledger_job
@@ -250,3 +251,30 @@ def request_latency_by_route(ledger, secret: str) -> DataFrame:
     return latency.groupBy("route", "day").agg(
         F.count(F.lit(1)).alias("n_sessions"), F.median("latency").alias("median_s"),
         F.max("latency").alias("max_s"))
+
+
+@ledger_job
+def guessed_login_report(ledger, secret: str, min_failures: int = 3) -> DataFrame:
+    """Successful logins after at least ``min_failures`` failed ones in a row, which may
+    be guessed passwords, and what their session tokens were used for.
+
+    Attempts belong together by email, whatever its case. Each row counts the failures since
+    the email's previous success, the requests made with a valid token of the login, and the other accounts
+    whose files these asked for.
+    """
+    checked = match_credentials(ledger.login_attempts, ledger.ledger_users).withColumn(
+        "login", email_norm(F.col("email"))).where(F.length("login") > 0)
+    runs = count_since(checked.select("attempt_id", "ts", "email", "login", "NaesbUserKey", "authenticated"),
+                       "login", ["ts", "attempt_id"], "authenticated", F.col("ts").cast("date"))
+    guessed = runs.where("authenticated").where(F.col("n_since") >= min_failures).select(
+        "attempt_id", "ts", "NaesbUserKey", F.col("n_since").alias("n_failures"),
+        F.col("email").alias("name"), epoch_seconds(F.col("ts")).alias("claim_iat"))
+    used = audited_requests(ledger, secret, parse=True).where("status = 'valid'").select(
+        "request_id", "name", "claim_iat", F.when(F.col("is_valid"), F.upper("id")).alias("asked"))
+    usage = guessed.join(used, ["name", "claim_iat"]).groupBy("attempt_id").agg(
+        F.count("*").alias("n_requests"),
+        F.countDistinct(F.when(F.col("asked") != F.col("NaesbUserKey"), F.col("asked"))).alias("n_other_keys"))
+    none = F.lit(0).cast("long")
+    return guessed.join(usage, "attempt_id", "left").select(
+        "attempt_id", "ts", "NaesbUserKey", "n_failures", F.coalesce("n_requests", none).alias("n_requests"),
+        F.coalesce("n_other_keys", none).alias("n_other_keys"))

@@ -9,18 +9,21 @@ two columns reads only those two from the files.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import PurePath
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from fileledger.sources.schemas import SCHEMAS
 
 
-#: Footers read at the same time when the files of a table are checked.
+#: Files whose footers are read at the same time from here. The footers of tables
+#: with more files are read by the executors.
 FOOTERS_AT_ONCE = 16
 
 #: Tables of the database that holds the ledger.
@@ -50,12 +53,45 @@ def _check_schema(found, name: str) -> None:
             )
 
 
+def _footer_schemas(files: DataFrame) -> DataFrame:
+    """The different schemas among Parquet files (``path``), as JSON."""
+
+    def read(batches):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow.fs import FileSystem
+        from pyspark.sql.pandas.types import from_arrow_schema
+
+        for batch in batches:
+            found = set()
+            for uri in batch.column(0).to_pylist():
+                store, path = FileSystem.from_uri(uri)
+                found.add(from_arrow_schema(pq.read_schema(path, filesystem=store), prefer_timestamp_ntz=True).json())
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], names=["schema"])
+
+    return files.mapInArrow(read, "schema string").distinct()
+
+
+def _schemas(spark: SparkSession, files: list[str]) -> list[StructType]:
+    """The schemas in the footers of ``files``."""
+    if len(files) > FOOTERS_AT_ONCE:
+        tasks = min(len(files) // FOOTERS_AT_ONCE, 50 * spark.sparkContext.defaultParallelism)
+        listed = spark.createDataFrame([(file,) for file in files], "path string").repartition(tasks)
+        try:
+            return [StructType.fromJson(json.loads(row.schema)) for row in _footer_schemas(listed).collect()]
+        except PySparkException:
+            pass  # A store that only Spark's own readers open, or a broken file, which these report.
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return list(pool.map(lambda file: spark.read.parquet(file).schema, files))
+
+
 def read_table(spark: SparkSession, source: str, name: str, *, check: bool = True) -> DataFrame:
     """Read ledger table ``name`` from the Parquet folder ``source``.
 
     The schema of every file is compared with the fixed schema on each read: a
     file that lacks a column would otherwise give NULLs there. This costs one
-    look at each file's footer. The data is always read with the fixed schema,
+    look at each file's footer, by the executors in one job if the files are many.
+    The data is always read with the fixed schema,
     never an inferred one, so columns come in the fixed order and extra columns
     in the files are never read.
     """
@@ -64,9 +100,8 @@ def read_table(spark: SparkSession, source: str, name: str, *, check: bool = Tru
     path = table_path(source, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     if check:
-        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-            for found in pool.map(lambda file: spark.read.parquet(file).schema, table.inputFiles()):
-                _check_schema(found, name)
+        for found in _schemas(spark, table.inputFiles()):
+            _check_schema(found, name)
     return table
 
 

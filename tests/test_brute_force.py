@@ -15,7 +15,8 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from fileledger.plans import accounts, api_log, approx, graph, listings, models
+from fileledger.functions.pyhelpers import body_id
+from fileledger.plans import accounts, api_log, approx, disclosure, graph, listings, models
 from fileledger.streaming import jobs
 
 # The signing secret the test tables were generated with.
@@ -260,3 +261,61 @@ def test_forecast_weighs_the_whole_history_since_the_first_file(spark, source, t
             weights = 0.5 ** ((last - same.index).days.to_numpy() // 7 / 8)
             expected = (same * weights).sum() / weights.sum() if len(same) else 0
             assert abs(got[(partner, day)] - expected) < 1e-9
+
+
+def test_guessed_logins_equal_a_scan_of_each_login_name(spark, source, tables, verdicts):
+    checked = {r.attempt_id: r for r in accounts.login_check(spark, source).collect()}
+    bodies = {r.request_id: body_id(r.body) for r in tables("api_requests").itertuples()}
+    headers = tables("api_requests").drop_duplicates("request_id").set_index("request_id").auth_header
+    used = collections.defaultdict(set)
+    for request_id, (status, name) in verdicts.items():
+        if status == "valid":
+            claims = json.loads(_segment(headers[request_id][7:].split(".")[1]))
+            used[name, int(claims.get("iat", -1))].add(request_id)
+    attempts = tables("login_attempts").drop_duplicates("attempt_id").sort_values(["ts", "attempt_id"])
+    failures, want = collections.Counter(), {}
+    for a in attempts.itertuples():
+        login = (a.email or "").rstrip(" ").lower()
+        if not login:
+            continue
+        if not checked[a.attempt_id].authenticated:
+            failures[login] += 1
+            continue
+        count, failures[login] = failures[login], 0
+        if count >= 2:
+            key = checked[a.attempt_id].NaesbUserKey
+            requests = used[a.email, int(a.ts.timestamp() // 1)]
+            others = {bodies[r].upper() for r in requests if bodies[r]} - {key}
+            want[a.attempt_id] = key, count, len(requests), len(others)
+    got = api_log.guessed_login_report(spark, source, secret=SECRET, min_failures=2).collect()
+    assert len(want) > 5 and {r.attempt_id: tuple(r)[2:] for r in got} == want
+
+
+def test_file_disclosure_equals_replaying_every_request(spark, source, tables, verdicts):
+    requests = tables("api_requests").drop_duplicates("request_id")
+    changed = pd.Timestamp("2025-10-01")
+    granted = [g[g.Inactive == False].groupby("NaesbUserKey").UsKey.apply(set).to_dict()
+               for g in (tables("user_grants_before"), tables("user_grants"))]
+    routes = {"/api/inboundfiles": "inbound", "/api/outboundfiles": "outbound"}
+    shown = collections.defaultdict(list)
+    for r in requests.itertuples():
+        status, name = verdicts[r.request_id]
+        user = (body_id(r.body) or "").upper()
+        if status == "valid" and r.route in routes and re.fullmatch("[0-9A-F]{8}(-[0-9A-F]{4}){3}-[0-9A-F]{12}", user):
+            for org in granted[r.ts >= changed].get(user, ()):
+                shown[routes[r.route], org].append((r.ts, None if name is None else name.rstrip(" ").lower()))
+    orgs, partners = set(tables("us_orgs").UsKey), set(tables("them_partners").ThemKey)
+    want, readers = {}, {}
+    for direction, table, key, time in (("inbound", "inbound_files", "InboundFileKey", "ReceivedAt"),
+                                        ("outbound", "outbound_files", "OutboundFileKey", "CreatedAt")):
+        for f in tables(table).drop_duplicates(key)[[key, "UsKey", "ThemKey", time]].itertuples(index=False):
+            seen = [s for s in shown[direction, f[1]] if s[0] >= f[3]] if f[1] in orgs and f[2] in partners else []
+            readers[direction, f[0]] = {n: min(t for t, m in seen if m == n) for _, n in seen if n is not None}
+            times = [t for t, _ in seen]
+            want[direction, f[0]] = (len(readers[direction, f[0]]), min(times, default=None), max(times, default=None))
+    got = {(r.direction, r.file_key): tuple(r)[2:]
+           for r in disclosure.file_disclosure_report(spark, source, secret=SECRET).collect()}
+    assert got == want and sum(n > 1 for n, _, _ in want.values()) > 50
+    direction, file_key = max(want, key=lambda k: want[k][0])
+    one = disclosure.file_readers(spark, source, SECRET, direction, file_key).collect()
+    assert {r.reader: r.first_shown_at for r in one} == readers[direction, file_key]

@@ -2,14 +2,16 @@
 with one hot key holding most rows and times on bucket boundaries."""
 
 import random
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
+from fileledger.functions.payload import payload_lines
 from fileledger.operators.asof import next_at_or_after
-from fileledger.operators.sweeps import interval_events, open_counts, previous_time
+from fileledger.operators.sweeps import count_since, interval_events, open_counts, previous_time
 
 times = st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "cold", None]),
                            st.integers(min_value=0, max_value=60)), min_size=1, max_size=40)
@@ -74,3 +76,20 @@ def test_hot_key_spreads_over_buckets(spark):
     for r in sample:
         expected = bisect.bisect_right(hot_times, r.t) - bisect.bisect_right(hot_times, r.t - 100)
         assert r.open_count == expected
+
+
+def test_events_since_the_last_reset_are_counted_across_buckets(spark):
+    rng = random.Random(2)
+    rows = [(rng.choice(["hot"] * 8 + ["a", None]), rng.randint(0, 60), i, rng.random() < 0.1) for i in range(600)]
+    df = spark.createDataFrame(rows, "key string, t long, n long, reset boolean")
+    got = {r.n: r.n_since for r in count_since(df, "key", ["t", "n"], "reset", F.floor(F.col("t") / 7)).collect()}
+    want, open_events = {}, Counter()
+    for key, _, n, reset in sorted(rows, key=lambda row: row[1:3]):
+        want[n] = open_events[key]
+        open_events[key] = 0 if reset else open_events[key] + 1
+    assert got == want
+
+
+def test_one_carriage_return_ends_a_payload_line(spark):
+    df = spark.createDataFrame([("a\r\nb\r\r\n\r\n\r\r\nc\n",)], "text string")
+    assert df.select(payload_lines(F.col("text"))).first()[0] == ["a", "b\r", "\r", "c"]

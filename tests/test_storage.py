@@ -39,11 +39,14 @@ def test_only_a_missing_folder_means_no_snapshot(spark, scratch):
         read_current(spark, f"nosuchstore://{scratch}/some")
 
 
-def test_a_late_file_without_a_column_is_noticed(spark, scratch):
+@pytest.mark.parametrize("files", [1, 40])
+def test_a_late_file_without_a_column_is_noticed(spark, scratch, monkeypatch, files):
     grants = frame(spark, "user_grants", [(U1, O1, False)])
     path = f"{scratch}/user_grants.parquet"
-    grants.write.parquet(path)
-    assert read_table(spark, scratch, "user_grants").count() == 1
+    spark.range(files).join(grants).drop("id").repartition(files).write.option("maxRecordsPerFile", 1).parquet(path)
+    if files > 1:  # Executors read the footers, with no call to Spark for each file.
+        monkeypatch.setattr("fileledger.sources.readers.ThreadPoolExecutor", None)
+    assert read_table(spark, scratch, "user_grants").count() == files
     grants.drop("Inactive").write.mode("append").parquet(path)
     with pytest.raises(SchemaMismatch, match="Inactive is missing"):
         read_table(spark, scratch, "user_grants")

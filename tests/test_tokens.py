@@ -7,6 +7,7 @@ import hashlib
 import hmac
 import json
 
+from fileledger.functions.tokens import hmac_pads
 from fileledger.operators.tokens import audit_tokens
 from fileledger.plans import accounts
 from tests.builders import ledger
@@ -30,6 +31,12 @@ def token(claims, alg="HS256", secret=SECRET, header=None):
     return f"{head}.{body}.{sig}"
 
 
+def signed(head: bytes, claims: bytes) -> str:
+    """A token over any bytes, signed as HS256."""
+    text = f"{b64(head)}.{b64(claims)}"
+    return f"{text}.{b64(hmac.new(SECRET.encode(), text.encode(), hashlib.sha256).digest())}"
+
+
 CASES = [
     (1, "Bearer " + token({"name": "a@x.test", "iat": NOW_S - 60, "exp": NOW_S + 60}), "valid"),
     (2, "Bearer " + token({"name": "a@x.test", "exp": NOW_S}), "valid"),
@@ -50,6 +57,15 @@ CASES = [
     (17, "Bearer " + token({"name": "a@x.test"}) + "x!", "bad_signature"),
     (19, "Bearer " + token({"name": "a@x.test", "exp": 0, "iat": 0.5}), "valid"),
     (18, "Bearer " + token({"name": "a@x.test"}, alg="RS256"), "bad_alg"),
+    *((20 + i, "Bearer " + signed(head, claims), status) for i, (head, claims, status) in enumerate([
+        (b'{"alg":"HS256"}', b'{"name":"a"}', "valid"),
+        (b'{"alg":"HS256"}', b'{"name":"a"} junk', "malformed"),
+        (b'{"alg":"HS256"}', b'{"name":"a"}]', "malformed"),
+        (b'{"alg":"HS256"}', b'{"name":"a"}{"name":"b"}', "malformed"),
+        (b'{"alg":"HS256"}]', b'{"name":"a"}', "malformed"),
+        (b'{"alg":"HS256"}', b'{"name":"a","name":"b"}', "valid"),
+        (b'{"alg":"HS256"}', b'{"name":"a","name":"b"}]', "malformed"),
+    ])),
 ]
 
 
@@ -62,6 +78,18 @@ def test_statuses_and_names(spark):
     assert got[6].name is None and got[13].name is None
 
 
+def test_plans_do_not_show_the_signing_key(spark):
+    attempts = [(1, NOW, "a@x.test", "pw")]
+    requests = spark.createDataFrame([(1, NOW, CASES[0][1])], "request_id bigint, ts timestamp_ntz, auth_header string")
+    led = ledger(spark, ledger_users=[], login_attempts=attempts)
+    for df in (audit_tokens(requests, SECRET), accounts.login_responses.on(led, SECRET, "iss")):
+        plans = df._jdf.queryExecution().toString().lower()
+        for pads in (hmac_pads(SECRET, alg) for alg in HASHES):
+            for pad in pads:
+                assert pad[:16].hex() not in plans and str(list(pad[:8]))[1:-1] not in plans
+        assert SECRET not in plans
+
+
 def test_long_secret_is_hashed_first(spark):
     for alg in HASHES:
         header = "Bearer " + token({"name": "n"}, alg=alg, secret=LONG_SECRET)
