@@ -266,13 +266,16 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     pairs = stored(_alike(pairs, sets, similarity), "pairs")
     links = stored(_confirmed(pairs, _texts_of(pairs, texts), words, similarity), "links")
 
-    pairs = stored(_nearest(_bucket_rows(buckets, sets, star_components(links)), similarity), "pairs")
+    components = star_components(links)
+    pairs = stored(_nearest(_bucket_rows(buckets, sets, components), similarity), "pairs")
     if not pairs.isEmpty():
         open_texts = _texts_of(pairs, texts)
-        links = links.union(stored(_confirmed(pairs, open_texts, words, similarity), "links"))
-        rest = _bucket_rows(buckets, sets, star_components(links), "keys").join(open_texts, "id")
-        links = links.union(stored(_remaining_links(rest, words, similarity), "links"))
-    components = star_components(links)
+        # Links join the components found so far.
+        components = star_components(components.union(stored(
+            _confirmed(pairs, open_texts, words, similarity), "links")))
+        rest = _bucket_rows(buckets, sets, components, "keys").join(open_texts, "id")
+        components = star_components(components.union(stored(
+            _remaining_links(rest, words, similarity), "links")))
 
     labels = sets.select("digest", F.col("id").alias("vertex")).join(
         components, "vertex", "left").select(
