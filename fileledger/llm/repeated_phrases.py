@@ -35,6 +35,8 @@ from fileledger.llm.shingles import mixed, powers, word_hashes
 GRAM = 8
 #: Wordings of one gram that a task compares; grams with more are dealt out.
 CROWDED = 5_000
+#: Segments of a key that are never too many for a task.
+BUSY = 1_000
 #: Segments that one automaton serves, about.
 SEGMENTS = 10_000
 
@@ -117,17 +119,28 @@ def _single_windows(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(find, SEGMENT)
 
 
+def _met(segments: DataFrame, facts: DataFrame, keys: list[str], places: DataFrame) -> DataFrame:
+    """``segments`` joined with ``facts`` by ``keys``; ``places`` has the ``count`` of each key.
+
+    A key with over a thousandth of all segments would fill one task. There are fewer
+    than a thousand such keys, so their facts are broadcast and their segments stay where they are.
+    """
+    busy = places.where(F.col("count") > F.lit(max(segments.count() // 1000, BUSY))).select(*keys)
+    busy = F.broadcast(stored(busy, "busy-keys"))
+    return segments.join(F.broadcast(facts.join(busy, keys, "left_semi")), keys).union(
+        segments.join(busy, keys, "left_anti").join(facts.join(busy, keys, "left_anti"), keys))
+
+
 def _repeated(segments: DataFrame) -> DataFrame:
     """The segments whose gram occurs more than once."""
-    grams = segments.groupBy("gram").count().where("count > 1").select("gram")
-    return stored(segments.join(grams, "gram"), "repeated-segments")
+    grams = stored(segments.groupBy("gram").count().where("count > 1"), "grams")
+    return stored(_met(segments, grams.select("gram"), ["gram"], grams), "repeated-segments")
 
 
 def _wordings(segments: DataFrame) -> DataFrame:
-    """Each wording of a gram once, whether it occurs again, and one place where it stands."""
+    """Each wording of a gram once, with the ``count`` of its places and one of them."""
     return segments.groupBy("gram", "wording").agg(
-        (F.count("*") > 1).alias("again"), F.min(F.struct("id", "digest", "first", "count")).alias("place")
-    ).select("gram", "wording", "again", "place.*")
+        F.count("*").alias("count"), F.min(F.struct("id", "digest", "first", "count")).alias("place"))
 
 
 def _listed(runs: DataFrame, *names: str) -> DataFrame:
@@ -234,10 +247,10 @@ def without_repeated_phrases(docs: DataFrame, length: int = 35, id_column: str =
         segments = segments.join(hot, "gram", "left_anti").union(single)
         wordings = wordings.join(hot, "gram", "left_anti").union(_wordings(single))
 
-    shown = _listed(wordings, "gram", "wording", "again", "first", "count")
+    shown = _listed(wordings.select("gram", "wording", (F.col("count") > 1).alias("again"), "place.*"), "gram", "wording", "again", "first", "count")
     passages = _cut(texts.join(shown, ["id", "digest"]), length)
     found = stored(_located(passages, length), "located")
-    repeated = _listed(segments.join(found, ["gram", "wording"]).select(
+    repeated = _listed(_met(segments, found, ["gram", "wording"], wordings).select(
         "id", "digest", (F.col("first") + F.col("start")).alias("first"), F.col("windows").alias("count")),
         "first", "count")
 

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from fileledger.llm import queries
+from fileledger.llm import queries, repeated_phrases
 from fileledger.llm.repeated_phrases import without_repeated_phrases
 from tests.llm.builders import odd_table, table, words
 
@@ -38,7 +38,8 @@ def texts_with_repeats(rng):
 
 @pytest.mark.parametrize("crowded", [3, 5000])
 @pytest.mark.parametrize("length", [10, 35])
-def test_repeated_phrases_equal_brute_force(spark, length, crowded):
+def test_repeated_phrases_equal_brute_force(spark, monkeypatch, length, crowded):
+    monkeypatch.setattr(repeated_phrases, "BUSY", 3)  # Some keys are broadcast, others are not.
     texts = texts_with_repeats(random.Random(length))
     found = without_repeated_phrases(table(spark, texts).repartition(7), length, crowded=crowded).orderBy("id")
     assert [tuple(row[1:]) for row in found.collect()] == list(expected(texts, length))
