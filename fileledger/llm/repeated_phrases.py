@@ -33,8 +33,8 @@ from fileledger.llm.shingles import mixed, powers, word_hashes
 
 #: Words of the grams that lead equal windows to each other.
 GRAM = 8
-#: Wordings of one gram that a task compares; grams with more are dealt out.
-CROWDED = 5_000
+#: Different words that one automaton can tell apart: it has a character for each.
+LETTERS = 1_100_000
 #: Segments of a key that are never too many for a task.
 BUSY = 1_000
 #: Segments that one automaton serves, about.
@@ -227,7 +227,7 @@ def _located(passages: DataFrame, length: int) -> DataFrame:
 
 
 def without_repeated_phrases(docs: DataFrame, length: int = 35, id_column: str = "doc_id",
-                             text_column: str = "text", crowded: int = CROWDED) -> DataFrame:
+                             text_column: str = "text", crowded: int | None = None) -> DataFrame:
     """What remains of every text without the words that occur elsewhere as well.
 
     Words are runs of characters other than ASCII white space. A word goes when a
@@ -235,8 +235,11 @@ def without_repeated_phrases(docs: DataFrame, length: int = 35, id_column: str =
     input row: ``id``, ``n_words``, ``n_removed`` and ``kept_sha256`` (of the words
     that stay, joined by single spaces). Null texts have no words. Every row counts, also
     those that repeat an id or a whole row, or have no id: equal rows remove each other's words.
-    ``crowded`` is the number of wordings from which a gram is dealt out.
+    A gram with more than ``crowded`` wordings is dealt out; by default these are as many as
+    one automaton has letters for.
     """
+    # Beside the gram itself, a wording has at most so many words.
+    crowded = crowded or LETTERS // (2 * max(length - GRAM, 1))
     texts = told_apart(docs, id_column, text_column)
     segments = _repeated(stored(_segments(texts, length), "segments"))
     wordings = stored(_wordings(segments), "wordings")

@@ -36,7 +36,7 @@ def texts_with_repeats(rng):
     return texts + [texts[3], texts[3].upper(), texts[4] + " end", None, "", " é é " * 50]
 
 
-@pytest.mark.parametrize("crowded", [3, 5000])
+@pytest.mark.parametrize("crowded", [3, None])
 @pytest.mark.parametrize("length", [10, 35])
 def test_repeated_phrases_equal_brute_force(spark, monkeypatch, length, crowded):
     monkeypatch.setattr(repeated_phrases, "BUSY", 3)  # Some keys are broadcast, others are not.
