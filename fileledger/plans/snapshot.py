@@ -22,7 +22,9 @@ from fileledger.operators.records import (
 )
 from fileledger.plans.base import ledger_job
 from fileledger.sources.schemas import LEDGER_TABLES, SCHEMAS
-from fileledger.sources.snapshots import commit_version, read_current
+from fileledger.sources.snapshots import (
+    SnapshotConflict, commit_tables, commit_version, current_version, read_version,
+)
 
 # Columns that must hold a value for a row to enter the snapshot.
 REQUIRED = {
@@ -72,18 +74,17 @@ def ledger_snapshot_load(ledger) -> DataFrame:
     return out
 
 
-def write_ledger_snapshot(ledger, snapshot_root: str, rejects_root: str) -> dict[str, int]:
-    """Writes the distinct complete rows of every table as a new snapshot
-    version and the incomplete ones, without secrets, as rejects."""
-    versions = {}
+def write_ledger_snapshot(ledger, snapshot_root: str, rejects_root: str) -> int:
+    """Writes the distinct complete rows of every table as one new snapshot version
+    and returns its number. The incomplete rows go, without secrets, to the rejects first.
+    Readers see the tables of the earlier version until all new ones are complete."""
+    complete, rejects = {}, {}
     for name in LEDGER_TABLES:
-        distinct = distinct_rows(ledger.table(name))
-        flagged = distinct.withColumn("_missing", any_missing(REQUIRED[name]))
-        good = flagged.where(~F.col("_missing")).drop("_missing")
-        bad = flagged.where(F.col("_missing")).drop("_missing", *SECRET_COLUMNS)
-        versions[name] = commit_version(good, f"{snapshot_root}/{name}")
-        commit_version(bad, f"{rejects_root}/{name}")
-    return versions
+        flagged = distinct_rows(ledger.table(name)).withColumn("_missing", any_missing(REQUIRED[name]))
+        complete[name] = flagged.where(~F.col("_missing")).drop("_missing")
+        rejects[name] = flagged.where(F.col("_missing")).drop("_missing", *SECRET_COLUMNS)
+    commit_tables(rejects, rejects_root)
+    return commit_tables(complete, snapshot_root)
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Column, columns: list[str]) -> DataFrame:
@@ -127,12 +128,18 @@ def outbound_snapshot_upsert(ledger) -> DataFrame:
     return merge_outbound(None, ledger.outbound_files)
 
 
-def upsert_into(root: str, feed: DataFrame, direction: str) -> int:
+def upsert_into(root: str, feed: DataFrame, direction: str, attempts: int = 5) -> int:
     """Merges ``feed`` into the persistent keyed table at ``root`` and commits a
     new version; returns its number. A rerun after a stop recomputes the same
-    merge from the last committed version."""
+    merge from the last committed version, and so does a writer that finds that
+    another one has committed meanwhile, up to ``attempts`` times."""
     spark = feed.sparkSession
-    schema = SCHEMAS[f"{direction}_files"]
-    target = read_current(spark, root, schema)
-    merged = (merge_inbound if direction == "inbound" else merge_outbound)(target, feed)
-    return commit_version(merged, root)
+    merge = merge_inbound if direction == "inbound" else merge_outbound
+    for attempt in range(1, attempts + 1):
+        version = current_version(spark, root)
+        target = None if version is None else read_version(spark, root, version, SCHEMAS[f"{direction}_files"])
+        try:
+            return commit_version(merge(target, feed), root, after=version or 0)
+        except SnapshotConflict:
+            if attempt == attempts:
+                raise

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from fileledger.plans import changes, snapshot
+from fileledger.sources import snapshots
 from fileledger.sources.readers import SchemaMismatch, load_ledger_database, read_table
 from fileledger.sources.snapshots import commit_version, current_version, read_current, read_version
 from tests.builders import O1, O2, P1, U1, U2, base_ledger, frame, inbound_row, ledger
@@ -32,6 +33,54 @@ def test_a_stop_loses_no_committed_row(spark, scratch, monkeypatch, step):
     assert read_version(spark, root, 1).count() == 2
 
 
+def test_readers_see_all_ledger_tables_of_one_version(spark, scratch, monkeypatch):
+    first, second = (base_ledger(spark, user_grants=[(user, O1, False)], inbound_files=[inbound_row(user, O1, P1)])
+                     for user in (U1, U2))
+    root, rejects = f"{scratch}/snapshot", f"{scratch}/rejects"
+
+    def state():
+        return [read_current(spark, f"{root}/{table}").first()[column] for table, column in (
+            ("user_grants", "NaesbUserKey"), ("inbound_files", "InboundFileKey"))]
+
+    assert snapshot.write_ledger_snapshot(first, root, rejects) == 1
+    write = DataFrameWriter.parquet
+
+    def stopped(self, path, *args, **options):
+        if f"{root}/outbound_files" in path:
+            raise RuntimeError("stopped")
+        write(self, path, *args, **options)
+
+    with monkeypatch.context() as during:
+        during.setattr(DataFrameWriter, "parquet", stopped)
+        with pytest.raises(RuntimeError):
+            snapshot.write_ledger_snapshot(second, root, rejects)
+    assert state() == [U1, U1]
+    assert snapshot.write_ledger_snapshot(second, root, rejects) == 2
+    assert state() == [U2, U2]
+    # An upsert into one table makes a version that keeps the others.
+    assert snapshot.upsert_into(f"{root}/inbound_files", first.inbound_files, "inbound") == 3
+    assert read_current(spark, f"{root}/inbound_files").count() == 2
+    assert read_current(spark, f"{root}/user_grants").first()["NaesbUserKey"] == U2
+
+
+def test_no_writer_undoes_what_another_committed_meanwhile(spark, scratch, monkeypatch):
+    root = f"{scratch}/inbound"
+    feeds = [ledger(spark, inbound_files=[inbound_row(f"K{i}", O1, P1)]).inbound_files for i in range(3)]
+    snapshot.upsert_into(root, feeds[0], "inbound")
+    recorded, others = snapshots._recorded, [feeds[1]]
+
+    def overtaken(*args):
+        if others:
+            snapshot.upsert_into(root, others.pop(), "inbound")
+        return recorded(*args)
+
+    monkeypatch.setattr(snapshots, "_recorded", overtaken)
+    assert snapshot.upsert_into(root, feeds[2], "inbound") == 3
+    assert {row["InboundFileKey"] for row in read_current(spark, root).collect()} == {"K0", "K1", "K2"}
+    with pytest.raises(snapshots.SnapshotConflict):
+        commit_version(feeds[0], root, after=2)
+
+
 def test_only_a_missing_folder_means_no_snapshot(spark, scratch):
     assert read_current(spark, f"{scratch}/none") is None
     commit_version(spark.range(3), f"{scratch}/some")
