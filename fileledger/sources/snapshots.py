@@ -61,6 +61,12 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     return max(_located(spark, root)[2], default=None)
 
 
+def current_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of every table in the latest committed version (none: empty)."""
+    versions = _records(spark, root)
+    return {name: f"{root}/{folder}" for name, folder in versions[max(versions)].items()} if versions else {}
+
+
 def read_version(spark: SparkSession, root: str, version: int, schema=None) -> DataFrame:
     """A committed version of the table."""
     reader = spark.read if schema is None else spark.read.schema(schema)
