@@ -4,6 +4,7 @@ organisation. All keys are made up for the tests."""
 from pyspark.sql import functions as F
 
 from fileledger.plans import listings
+from fileledger.streaming import jobs
 from tests.builders import P1, inbound_row, ledger, outbound_row
 
 ORGS = [f"BBBBBBBB-0000-4000-8000-{i:012d}" for i in range(8)]
@@ -29,3 +30,14 @@ def test_entitlements_name_few_users_in_a_file(spark, scratch):
     rows.write.parquet(f"{scratch}/rows")
     assert spark.read.parquet(f"{scratch}/rows").count() == 640
     assert most_users_in_a_file(spark, f"{scratch}/rows") <= 3
+
+
+def test_file_feed_names_few_users_in_a_file_and_resumes(spark, scratch):
+    tables = eight_orgs(spark)
+    for name in ("user_grants", "us_orgs", "them_partners", "inbound_files"):
+        tables.table(name).coalesce(1).write.parquet(f"{scratch}/ledger/{name}.parquet")
+    for _ in range(2):
+        feed = jobs.visible_file_feed_stream(spark, f"{scratch}/ledger", work_dir=f"{scratch}/work")
+        assert feed.count() == feed.distinct().count() == 320
+    out, = {path.rsplit("/batch=", 1)[0] for path in feed.inputFiles()}
+    assert most_users_in_a_file(spark, out) <= 3
