@@ -3,7 +3,7 @@ organisation. All keys are made up for the tests."""
 
 from pyspark.sql import functions as F
 
-from fileledger.plans import listings
+from fileledger.plans import changes, listings
 from fileledger.streaming import jobs
 from tests.builders import P1, inbound_row, ledger, outbound_row
 
@@ -32,6 +32,13 @@ def test_entitlements_name_few_users_in_a_file(spark, scratch):
     assert most_users_in_a_file(spark, f"{scratch}/rows") <= 3
 
 
+def test_changed_entitlements_name_few_users_in_a_file(spark, scratch):
+    rows = changes.entitlement_delta.on(eight_orgs(spark))
+    rows.write.parquet(f"{scratch}/rows")
+    assert spark.read.parquet(f"{scratch}/rows").where("change = 'gained'").count() == 640
+    assert most_users_in_a_file(spark, f"{scratch}/rows") <= 3
+
+
 def test_file_feed_names_few_users_in_a_file_and_resumes(spark, scratch):
     tables = eight_orgs(spark)
     for name in ("user_grants", "us_orgs", "them_partners", "inbound_files"):
