@@ -30,11 +30,41 @@ def words_of(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower)
 
 
+def word_totals(text: Column) -> Column:
+    """Each different word of ``text`` with the number of times it occurs, ``n``."""
+    def starts(words):
+        return F.filter(F.transform(words, lambda word, i: F.when((i == 0) | (word != F.get(words, i - 1)), i)),
+                        lambda i: i.isNotNull())
+
+    def totals(found):
+        words, first = found["words"], found["starts"]
+        return F.transform(first, lambda start, i: F.struct(
+            F.get(words, start).alias("word"),
+            (F.coalesce(F.get(first, i + 1), F.size(words)) - start).cast("long").alias("n")))
+
+    # Arrays of one element, so that the words are looked for and sorted once.
+    ordered = F.array(F.sort_array(words_of(text)))
+    return F.flatten(F.transform(F.transform(ordered, lambda words: F.struct(
+        words.alias("words"), starts(words).alias("starts"))), totals))
+
+
 def _portions(spark: SparkSession, index: str, kind: str, schema: str) -> DataFrame:
     folders = [folder for name, folder in current_tables(spark, index).items() if name.startswith(kind)]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
+def file_words(rows: DataFrame) -> DataFrame:
+    """One row for each file and word of ``rows``, in the order of the words.
+
+    Words are counted within each row, so each word of a file is shuffled once, into its
+    place in the order. Copies of a file's row are identical and meet there.
+    """
+    found = rows.select("direction", "file_key", F.inline(word_totals(F.col("Plaintext"))))
+    return found.repartitionByRange("word", "file_key").groupBy("direction", "file_key", "word").agg(
+        F.when(F.col("file_key").isNull(), F.sum("n")).otherwise(F.max("n")).alias("n_occurrences")
+    ).sortWithinPartitions("word")
+
+
 def index_files(ledger, index: str) -> None:
     """Adds the files that ``index`` doesn't hold yet.
 
@@ -48,18 +78,10 @@ def index_files(ledger, index: str) -> None:
         ledger.outbound_files.select(F.lit("outbound"), "OutboundFileKey", "Plaintext"))
     if version:
         rows = rows.join(_portions(spark, index, "files", FILES), ["direction", "file_key"], "left_anti")
-    files = rows.groupBy("direction", "file_key").agg(F.count("*").alias("copies"))
-    # Copies of a file's row are identical, so they repeat each word equally often. Dividing
-    # by their number keeps the payloads themselves out of every shuffle.
-    counts = rows.select("direction", "file_key", F.explode(words_of(F.col("Plaintext"))).alias("word")) \
-        .groupBy("direction", "file_key", "word").agg(F.count("*").alias("n"))
-    words = counts.join(files.where("copies > 1"), ["direction", "file_key"], "left").select(
-        "direction", "file_key", "word",
-        F.expr("n div coalesce(copies, 1)").alias("n_occurrences"))
     run = uuid.uuid4().hex
     commit_tables({
-        f"files-{run}": files.select("direction", "file_key"),
-        f"words-{run}": words.repartitionByRange("word", "file_key").sortWithinPartitions("word"),
+        f"files-{run}": rows.select("direction", "file_key").distinct(),
+        f"words-{run}": file_words(rows),
     }, index, after=version)
 
 

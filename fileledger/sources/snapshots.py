@@ -113,7 +113,7 @@ def commit_tables(tables: dict[str, DataFrame], root: str, *, after: int | None
     run = uuid.uuid4().hex
     written = {name: f"{name or 'data'}-{run}" for name in tables}
     for name, df in tables.items():
-        df.write.partitionBy(*partition_by or ()).parquet(f"{root}/{written[name]}")
+        df.write.option("compression", "zstd").partitionBy(*partition_by or ()).parquet(f"{root}/{written[name]}")
     while True:
         versions = _records(spark, root)
         latest = max(versions, default=0)

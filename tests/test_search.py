@@ -50,3 +50,11 @@ def test_searches_show_listed_files_only(spark, scratch):
     assert found("POINT 7", U1) == {"I1", "O1"}
     assert found("point", U1) == {"I1", "I4", "O1"}
     assert found("7 absent", U1) == found("--", U1) == found("point", "no key") == set()
+
+
+def test_words_are_shuffled_once(spark):
+    texts = spark.createDataFrame([("inbound", "I1", "b a b"), ("inbound", "I1", "b a b"), ("inbound", "I2", None)],
+                                  "direction string, file_key string, Plaintext string")
+    found = search.file_words(texts)
+    assert sorted(map(tuple, found.collect())) == [("inbound", "I1", "a", 1), ("inbound", "I1", "b", 2)]
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
