@@ -6,7 +6,7 @@ definition (RFC 2104) with ``sha2``:
     HMAC(K, m) = H((K' xor opad) || H((K' xor ipad) || m))
 
 The key-dependent pads are derived once on the driver from the secret parameter
-and reach the rows through a join with one broadcast row, so that query plans and
+and reach the rows through a scalar subquery, so that query plans and
 event logs, which show literals, hold nothing of the key. Every row then costs two
 ``sha2`` calls inside whole-stage codegen.
 """
@@ -42,7 +42,7 @@ def with_signing_key(df: DataFrame, secret: str) -> DataFrame:
     key = df.sparkSession.createDataFrame(
         [(tuple(hmac_pads(secret, alg) for alg in HMAC_ALGORITHMS),)],
         f"_signing_key struct<{','.join(f'{alg}:{pad}' for alg in HMAC_ALGORITHMS)}>")
-    return df.crossJoin(F.broadcast(key))
+    return df.withColumn("_signing_key", key.scalar())
 
 
 def hmac_hex(message: Column, alg: str) -> Column:
