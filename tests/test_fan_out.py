@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fileledger.plans import changes, listings
 from fileledger.streaming import jobs
-from tests.builders import P1, inbound_row, ledger, outbound_row
+from tests.builders import P1, T0, frame, inbound_row, ledger, outbound_row
 
 ORGS = [f"BBBBBBBB-0000-4000-8000-{i:012d}" for i in range(8)]
 USERS = [f"AAAAAAAA-0000-4000-8000-{i:012d}" for i in range(8)]
@@ -48,3 +48,17 @@ def test_file_feed_names_few_users_in_a_file_and_resumes(spark, scratch):
         assert feed.count() == feed.distinct().count() == 320
     out, = {path.rsplit("/batch=", 1)[0] for path in feed.inputFiles()}
     assert most_users_in_a_file(spark, out) <= 3
+
+
+def listings_of_all(spark, job, direction):
+    """The listings of one request by each user."""
+    tables = eight_orgs(spark)
+    tables._tables["api_requests"] = frame(spark, "api_requests", [
+        (i, T0, f"/api/{direction}files", None, f'{{"id": "{user}"}}') for i, user in enumerate(USERS)])
+    return job.on(tables)
+
+
+def test_inbound_files_are_dealt_out_before_they_meet_requests(spark):
+    rows = listings_of_all(spark, listings.batch_inbound_listing, "inbound")
+    assert "rangepartitioning(UsKey" in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == 320
