@@ -62,3 +62,9 @@ def test_inbound_files_are_dealt_out_before_they_meet_requests(spark):
     rows = listings_of_all(spark, listings.batch_inbound_listing, "inbound")
     assert "rangepartitioning(UsKey" in rows._jdf.queryExecution().executedPlan().toString()
     assert rows.count() == 320
+
+
+def test_outbound_files_are_dealt_out_before_they_meet_requests(spark):
+    rows = listings_of_all(spark, listings.batch_outbound_listing, "outbound")
+    assert "rangepartitioning(UsKey" in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == 320
