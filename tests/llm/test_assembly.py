@@ -35,6 +35,17 @@ def test_words_encode_as_in_the_whole_text(name):
     assert WordEncoder(tokenizer(name))(pa.array(texts)) == [np.array(e.ids, "<u4").tobytes() for e in plain]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_encoded_once_whatever_punctuation_follows(name):
+    encode, asked = WordEncoder(tokenizer(name)), []
+    whole = encode.encode_whole
+    encode.encode_whole = lambda texts: asked.extend(texts) or whole(texts)
+    text = "so river. river, river; river! ~ a~b river~ stone's\nriver? (river)"
+    assert encode(pa.array([text])) == whole([text])
+    assert sum(part.count(" river") for part in asked) == 1
+    assert len(asked) < len(encode.known)
+
+
 @pytest.mark.parametrize("count", [0, 1, 511, 512, 513, 3000])
 def test_token_codes_give_every_id_directly(count):
     rng = np.random.default_rng(count)
