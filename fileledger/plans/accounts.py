@@ -16,15 +16,19 @@ from fileledger.functions.tokens import b64url_encode, go_json_escape, hmac_hex,
 from fileledger.operators.credentials import match_credentials, successful_logins
 from fileledger.operators.entitlements import active_grant_rows
 from fileledger.operators.sweeps import interval_events, open_counts
-from fileledger.plans.base import ledger_job
+from fileledger.plans.base import case_sensitive_job, ledger_job
 
 SESSION_TTL = 3600
 TOKEN_HEADER = '{"alg":"HS256","typ":"JWT"}'
 
 
-@ledger_job
+@case_sensitive_job
 def login_check(ledger) -> DataFrame:
-    """Every distinct login attempt: succeeded or not, and the public profile."""
+    """Every distinct login attempt: succeeded or not, and the public profile.
+
+    Both ``email`` (as submitted) and ``Email`` (the account's) are columns. Stored results are
+    read with ``spark.sql.caseSensitive`` on, and temporary views belong to ``result.sparkSession``.
+    """
     return match_credentials(ledger.login_attempts, ledger.ledger_users).select(
         "attempt_id", "ts", "email", "authenticated", "NaesbUserKey", "Name",
         F.col("AccountEmail").alias("Email"), "IsAdmin")

@@ -116,3 +116,12 @@ def test_hour_truncation_keeps_type_and_ignores_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.h == dt.datetime(2025, 3, 9, 2, 0, 0) and kind == "timestamp_ntz"
+
+
+def test_login_check_can_be_stored_with_both_email_columns(spark, data_root, scratch):
+    checked = accounts.login_check(spark, f"{data_root}/sf0.001")
+    checked.write.parquet(f"{scratch}/checked")
+    stored = checked.sparkSession.read.parquet(f"{scratch}/checked")
+    assert stored.columns == ["attempt_id", "ts", "email", "authenticated", "NaesbUserKey", "Name", "Email", "IsAdmin"]
+    assert sorted(map(str, stored.collect())) == sorted(map(str, checked.collect()))
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
