@@ -2,8 +2,8 @@
 
 Paragraphs become counts of words and word pairs that occur in known notices. A
 logistic regression tells the licence families and "no licence" apart. It is
-trained on parts of the notices and on a bounded sample of the documents' own
-paragraphs; another part of that sample sets the probability that ordinary
+trained on parts of the notices and on all ordinary paragraphs of the documents that
+it may have to tell from a notice. They also set the probability that ordinary
 text hardly ever reaches, below which a family stays unknown. A prediction is
 confirmed by comparing the paragraph with the family's notices.
 
@@ -75,10 +75,11 @@ NOTICES = {
                       "This work has been dedicated to the public domain."],
 }
 
-#: Documents whose paragraphs stand for ordinary text in training, at most, and
-#: paragraphs taken from all of them together.
-SAMPLE_DOCUMENTS = 1_000
-SAMPLE_PARAGRAPHS = 10_000
+#: What all ordinary paragraphs weigh together in training, at most, so that they do
+#: not outweigh the notices in a large collection.
+ORDINARY_WEIGHT = 5_000
+#: What the examples of a notice inside a longer paragraph weigh, for each notice.
+INSIDE_WEIGHT = 20
 #: Share of a notice's word pairs that a confirmed paragraph has.
 CONFIRMED = 0.6
 #: Share of the terms that only this family's notices have, in a confirmed paragraph.
@@ -155,9 +156,10 @@ def _similarity(known: list[Template], family: Column, found: Column) -> Column:
 
 
 def _notices(spark, notices: dict[str, list[str]]) -> DataFrame:
-    """Every notice, with its family's number (from 1)."""
-    rows = [F.struct(F.lit(number).alias("label"), F.lit(notice).alias("text"))
-            for number, texts in enumerate(notices.values(), 1) for notice in texts]
+    """Every notice, with its own number (from 0) and its family's (from 1)."""
+    labelled = [(label, notice) for label, texts in enumerate(notices.values(), 1) for notice in texts]
+    rows = [F.struct(F.lit(number).alias("number"), F.lit(label).alias("label"), F.lit(notice).alias("text"))
+            for number, (label, notice) in enumerate(labelled)]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
@@ -286,22 +288,29 @@ def licence_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
     cut = cut.otherwise(F.slice(F.split("text", " "), F.ceil(words * 0.2).cast("int"), words))
     positive = examples.select("label", "text", part).select(
         "label", terms(F.array_join(cut, " ")).alias("terms"), F.lit(20.0).alias("weight"))
-    # The sample is chosen by id alone; its texts stay where they are read.
-    place = F.xxhash64("id")
-    last = rows.where(F.col("id").isNotNull()).select(place.alias("place")).distinct().orderBy("place").limit(
-        SAMPLE_DOCUMENTS).agg(F.max("place")).first()[0]
-    sample = rows.where(F.col("id").isNotNull() & (place <= F.lit(last).cast("long")))
-    # Ordinary paragraphs neither speak of licences nor resemble a notice.
-    ordinary = _paragraphs(sample).where(~F.lower("text").rlike("licen[sc]e|public domain|copyright"))
-    ordinary = _computed(ordinary, terms=terms(F.col("text"))).where(~F.exists(
-        _listed(known), lambda t: _shared(t, "pairs", F.col("terms")) >= CONFIRMED / 2))
-    ordinary = stored(ordinary.orderBy(F.xxhash64("id", "paragraph")).limit(SAMPLE_PARAGRAPHS).select(
-        F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"), "terms"), "ordinary-paragraphs")
-    around = ordinary.where("half = 0").orderBy(F.xxhash64("terms")).limit(20).select(F.col("terms").alias("around"))
-    inside = examples.select("label", "terms").crossJoin(around).select(
-        "label", F.concat("terms", "around").alias("terms"), F.lit(1.0).alias("weight"))
-    training = positive.unionByName(inside).unionByName(ordinary.where("half = 0").select(
-        F.lit(0).alias("label"), "terms", F.lit(1.0).alias("weight")))
+    # Only the terms that notices have are kept, in one order, so that equal sets of them are counted together.
+    telling = stored(_with_telling_words(rows, known), "telling-texts")
+    paragraphs = stored(_with_telling_words(_paragraphs(telling), known).select(
+        "id", "paragraph", F.lower("text").rlike("licen[sc]e|public domain|copyright").alias("on_licences"),
+        F.array_intersect(_literal(vocabulary), terms(F.col("text"))).alias("terms")), "telling-paragraphs")
+    # Ordinary paragraphs neither speak of licences nor resemble a notice; most have no pair of any.
+    resembling = F.exists("terms", lambda term: F.contains(term, F.lit(" "))) & F.exists(
+        _listed(known), lambda t: _shared(t, "pairs", F.col("terms")) >= CONFIRMED / 2)
+    ordinary = stored(paragraphs.where(~F.col("on_licences") & ~resembling).groupBy("terms").count(),
+                      "ordinary-paragraphs")
+    total, sets = ordinary.agg(F.coalesce(F.sum("count"), F.lit(1)), F.count("*")).first()
+
+    def weight(together: int) -> Column:
+        return (F.col("count") * min(1.0, together / total)).alias("weight")
+
+    # Each of them also surrounds one of the notices.
+    inside = ordinary.withColumn("number", F.pmod(F.xxhash64("terms"), F.lit(len(known)))).join(
+        F.broadcast(examples.withColumnRenamed("terms", "notice")), "number").select(
+        "label", F.concat("notice", "terms").alias("terms"), weight(INSIDE_WEIGHT * len(known)))
+    training = positive.unionByName(inside).unionByName(ordinary.select(
+        F.lit(0).alias("label"), "terms", weight(ORDINARY_WEIGHT)))
+    # Few bytes, but much work for each set of terms: many of them are dealt out.
+    training = training.repartition(1 + sets // 10_000)
     model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=60, weightCol="weight").fit(
         vectorizer.transform(training))
 
@@ -314,12 +323,10 @@ def licence_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
             "family", F.element_at(_literal(notices), F.array_position(
                 families, F.array_max(families)).cast("int"))).withColumn("none", F.col("shares")[0])
 
-    seen = predicted(ordinary.where("half = 1")).agg(
-        F.percentile_approx("probability", 0.999, 10_000), F.percentile_approx("none", 0.001, 10_000)).first()
+    # Rounded, so that there are few values to count.
+    seen = predicted(ordinary).agg(F.percentile(F.round("probability", 4), 0.999, F.col("count")),
+                                   F.percentile(F.round("none", 4), 0.001, F.col("count"))).first()
     usual, least_none = seen[0] or 0.0, 1.0 if seen[1] is None else seen[1]
-
-    telling = stored(_with_telling_words(rows, known), "telling-texts")
-    paragraphs = _with_telling_words(_paragraphs(telling), known).withColumn("terms", terms(F.col("text")))
     found = predicted(paragraphs).where(F.col("none") < min(0.5, least_none))
 
     def compared(frame: DataFrame) -> DataFrame:
