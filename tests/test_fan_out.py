@@ -68,3 +68,16 @@ def test_outbound_files_are_dealt_out_before_they_meet_requests(spark):
     rows = listings_of_all(spark, listings.batch_outbound_listing, "outbound")
     assert "rangepartitioning(UsKey" in rows._jdf.queryExecution().executedPlan().toString()
     assert rows.count() == 320
+
+
+def test_requests_for_one_large_organisation_are_answered_by_many_tasks(spark, scratch):
+    tables = ledger(
+        spark, user_grants=[(user, ORGS[0], False) for user in USERS],
+        us_orgs=[(ORGS[0], "Org")], them_partners=[(P1, "Partner")],
+        outbound_files=[outbound_row(f"EEEEEEEE-0000-4000-8000-{i:012d}", ORGS[0], P1) for i in range(2000)],
+        api_requests=[(i, T0, "/api/outboundfiles", None, f'{{"id": "{USERS[i % 8]}"}}') for i in range(80)])
+    listings.batch_outbound_listing.on(tables).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    assert rows.select("request_id", "OutboundFileKey").distinct().count() == rows.count() == 160_000
+    written = [row["count"] for row in rows.groupBy(F.input_file_name()).count().collect()]
+    assert max(written) <= 80_000
